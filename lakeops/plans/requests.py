@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators import requests as ops
-from lakeops.sources.tables import read_table
+from lakeops.operators.merge import SnapshotTable, upsert_files
+from lakeops.session import job_folder
+from lakeops.sources.tables import read_table, table_path
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +119,24 @@ def elapsed_vs_data_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_forecast_by_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week cost forecast per login from its weekly trend."""
     return ops.cost_forecast_by_login(_history(spark, data_dir))
+
+
+def final_state_pick(df: DataFrame) -> DataFrame:
+    """Keep each request's preferred row (final state first); a total order, so merging
+    is independent of batch boundaries and reruns."""
+    return ops.latest_state(df).drop("snapshot_count")
+
+
+def upsert_request_exports(table: SnapshotTable, export_files: list[str]) -> DataFrame:
+    """Merge request-log export files, in order, into a table keyed by request_id."""
+    upsert_files(table, export_files, lambda df: df.select(*ops.REQUEST_COLUMNS),
+                 final_state_pick)
+    return table.read()
+
+
+def request_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the request log's export files into a new history table keyed by request_id
+    (kept under the session's checkpoint folder) and return its content."""
+    files = sorted(spark.read.parquet(table_path(data_dir, "request_history")).inputFiles())
+    table = SnapshotTable(spark, job_folder(spark, "request_history_upsert"))
+    return upsert_request_exports(table, files)

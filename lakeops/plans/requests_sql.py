@@ -49,6 +49,18 @@ SELECT * EXCLUDE (rn) FROM (
   FROM request_history) WHERE rn = 1
 """
 
+MERGED_REQUEST_HISTORY = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY
+              (status = 'Running'),
+              CASE WHEN status = 'Running' THEN total_elapsed_time_ms IS NULL
+                   ELSE end_time IS NULL END,
+              CASE WHEN status <> 'Running' THEN end_time END DESC,
+              CASE WHEN status <> 'Running' THEN status END,
+              CASE WHEN status = 'Running' THEN total_elapsed_time_ms END DESC) AS rn
+  FROM request_history) WHERE rn = 1
+"""
+
 DAILY_LOGIN_CHARGEBACK = f"""
 WITH {_FINAL_REQUESTS}
 SELECT {_LOGIN} AS login, CAST(start_time AS DATE) AS day, count(*) AS requests,
