@@ -129,3 +129,10 @@ def runs_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     files = sorted(spark.read.parquet(table_path(data_dir, "inventory_pages")).inputFiles())
     table = SnapshotTable(spark, job_folder(spark, "runs_latest_upsert"))
     return upsert_run_pages(table, files)
+
+
+def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out failure predictions for the latest fifth of runs."""
+    from lakeops.operators.run_model import run_failure_classifier as classify
+
+    return classify(_pages(spark, data_dir))
