@@ -25,8 +25,6 @@ REQUEST_COLUMNS = (
     "request_id", "status", "login_name", "start_time", "end_time",
     "total_elapsed_time_ms", "data_processed_mb", "command", "query_text",
 )
-# salt buckets used to split one login's rows before a per-login ranking
-RANK_SALT_BUCKETS = 64
 
 
 def normalized_login(c: Column | str = "login_name") -> Column:
@@ -50,14 +48,15 @@ def _state_preference() -> list[Column]:
             F.col("status").alias("_k4")]
 
 
-def _pick_state(history: DataFrame, with_count: bool) -> DataFrame:
-    cols = [c for c in history.columns]
-    rec = F.struct(*_state_preference(), *[F.col(c) for c in cols if c != "request_id"])
+def _pick_state(history: DataFrame, with_count: bool,
+                keep: list[str] | None = None) -> DataFrame:
+    cols = [c for c in (keep if keep is not None else history.columns) if c != "request_id"]
+    rec = F.struct(*_state_preference(), *[F.col(c) for c in cols])
     aggs = [F.min(rec).alias("_r")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("snapshot_count"))
     picked = history.groupBy("request_id").agg(*aggs)
-    out = [F.col("request_id")] + [F.col("_r")[c].alias(c) for c in cols if c != "request_id"]
+    out = [F.col("request_id")] + [F.col("_r")[c].alias(c) for c in cols]
     if with_count:
         out.append(F.col("snapshot_count"))
     return picked.select(*out)
@@ -71,12 +70,15 @@ def latest_state(history: DataFrame) -> DataFrame:
     return _pick_state(history, with_count=True)
 
 
-def final_requests(history: DataFrame) -> DataFrame:
+def final_requests(history: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per request that has a non-Running snapshot, in that final state.
 
-    Requests seen only as Running are left out.
+    Requests seen only as Running are left out. ``keep`` names the columns a report
+    needs, so wide columns such as the SQL text are not carried through the shuffle
+    when nothing uses them.
     """
-    return _pick_state(history.where(F.col("status") != F.lit(RUNNING)), with_count=False)
+    return _pick_state(history.where(F.col("status") != F.lit(RUNNING)), with_count=False,
+                       keep=keep)
 
 
 def price_requests(history: DataFrame, min_mb: int = pricing.MIN_BILLABLE_MB,
@@ -123,7 +125,7 @@ def preview_recent_requests(history: DataFrame, n: int = 20) -> DataFrame:
 
 def cost_by_login_day(history: DataFrame) -> DataFrame:
     """Daily chargeback per login over final request states."""
-    final = final_requests(history)
+    final = final_requests(history, ["status", "login_name", "start_time", "data_processed_mb"])
     return (final
             .groupBy(normalized_login().alias("login"), F.to_date("start_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -136,7 +138,7 @@ def cost_by_login_day(history: DataFrame) -> DataFrame:
 
 def cost_by_command(history: DataFrame) -> DataFrame:
     """Cost and duration per statement type."""
-    final = final_requests(history)
+    final = final_requests(history, ["command", "total_elapsed_time_ms", "data_processed_mb"])
     return (final.groupBy("command")
             .agg(F.count(F.lit(1)).alias("requests"),
                  pricing.total_cost("data_processed_mb").alias("cost_usd"),
@@ -146,7 +148,7 @@ def cost_by_command(history: DataFrame) -> DataFrame:
 
 def failure_rate_by_login_week(history: DataFrame) -> DataFrame:
     """Share of failed final requests per login and ISO week (Monday start)."""
-    final = final_requests(history)
+    final = final_requests(history, ["status", "login_name", "start_time"])
     return (final
             .groupBy(normalized_login().alias("login"),
                      monday_of_week("start_time").alias("week"))
@@ -157,7 +159,8 @@ def failure_rate_by_login_week(history: DataFrame) -> DataFrame:
 
 def hourly_load_profile(history: DataFrame) -> DataFrame:
     """Requests, processed MB and mean elapsed time by ISO weekday and hour of day."""
-    final = final_requests(history)
+    final = final_requests(history, ["start_time", "data_processed_mb",
+                                     "total_elapsed_time_ms"])
     return (final
             .groupBy(iso_weekday("start_time").alias("weekday"),
                      F.hour("start_time").cast("int").alias("hour"))
@@ -168,7 +171,7 @@ def hourly_load_profile(history: DataFrame) -> DataFrame:
 
 def query_fingerprint_costs(history: DataFrame) -> DataFrame:
     """Count, elapsed time and cost per literal-free SQL shape."""
-    final = final_requests(history)
+    final = final_requests(history, ["query_text", "total_elapsed_time_ms", "data_processed_mb"])
     return (final
             .groupBy(sqltext.fingerprint("query_text").alias("fingerprint"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -184,7 +187,7 @@ def approx_top_fingerprints(history: DataFrame, share: float = 0.01) -> DataFram
     Counts are exact (a partial aggregation per shape), which is within any error bound;
     only the total request count is brought to the driver, as a single number.
     """
-    final = final_requests(history).select(
+    final = final_requests(history, ["query_text"]).select(
         sqltext.fingerprint("query_text").alias("fingerprint"))
     counts = final.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("requests"))
     total = counts.agg(F.sum("requests")).first()[0] or 0
@@ -193,7 +196,7 @@ def approx_top_fingerprints(history: DataFrame, share: float = 0.01) -> DataFram
 
 def cost_by_referenced_table(history: DataFrame) -> DataFrame:
     """Cost attributed to each ``schema.object`` a request names (once per request)."""
-    final = final_requests(history)
+    final = final_requests(history, ["query_text", "data_processed_mb"])
     refs = final.select(
         F.explode(sqltext.table_references("query_text")).alias("table_ref"),
         "data_processed_mb")
@@ -203,7 +206,7 @@ def cost_by_referenced_table(history: DataFrame) -> DataFrame:
 
 
 def _daily_login_cost(history: DataFrame) -> DataFrame:
-    final = final_requests(history)
+    final = final_requests(history, ["login_name", "start_time", "data_processed_mb"])
     return (final
             .groupBy(normalized_login().alias("login"), F.to_date("start_time").alias("day"))
             .agg(pricing.total_cost("data_processed_mb").alias("cost_usd")))
@@ -243,11 +246,12 @@ def login_cost_anomalies(history: DataFrame, lookback_days: int = 28, min_days:
 def top_queries_per_login(history: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most expensive final requests of each login.
 
-    Ranked in two rounds so that a login holding a large share of all requests is not
-    sorted in one task: first the top ``k`` within (login, salt) buckets, then the top
-    ``k`` of those few candidates per login. The result is exact.
+    A row-number filter over a per-login window plans as a partial top-k in every task
+    before the shuffle (``WindowGroupLimit``), so a login holding a large share of all
+    requests sends at most ``k`` rows per task.
     """
-    final = final_requests(history)
+    final = final_requests(history, ["login_name", "start_time", "command",
+                                     "total_elapsed_time_ms", "data_processed_mb"])
     cand = (final
             .where(F.col("data_processed_mb").isNotNull())
             .select(normalized_login().alias("login"), "request_id", "start_time", "command",
@@ -255,20 +259,16 @@ def top_queries_per_login(history: DataFrame, k: int = 5) -> DataFrame:
                     pricing.request_cost("data_processed_mb").alias("cost_usd")))
     order = [F.col("cost_usd").desc(), F.col("total_elapsed_time_ms").desc_nulls_last(),
              F.col("request_id").asc()]
-    salt = F.pmod(F.xxhash64("request_id"), F.lit(RANK_SALT_BUCKETS))
-    w1 = Window.partitionBy("login", "_salt").orderBy(*order)
-    first = (cand.withColumn("_salt", salt)
-             .withColumn("_r", F.row_number().over(w1))
-             .where(F.col("_r") <= k))
-    w2 = Window.partitionBy("login").orderBy(*order)
-    return (first.withColumn("rank", F.row_number().over(w2).cast("int"))
+    w = Window.partitionBy("login").orderBy(*order)
+    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("login", "rank", "request_id", "cost_usd", "start_time", "command"))
 
 
 def query_duration_percentiles_approx(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 / p90 / p99 of elapsed ms per statement type (rank error 1/accuracy)."""
-    final = final_requests(history).where(F.col("total_elapsed_time_ms").isNotNull())
+    final = final_requests(history, ["command", "total_elapsed_time_ms"]).where(
+        F.col("total_elapsed_time_ms").isNotNull())
     pct = F.percentile_approx("total_elapsed_time_ms", [0.5, 0.9, 0.99], accuracy)
     return (final.groupBy("command")
             .agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
@@ -291,7 +291,8 @@ def elapsed_vs_data_fit(history: DataFrame, min_rows: int = 30) -> DataFrame:
     Uses the streaming-stable covariance and variance aggregates, so the fit is one
     partial aggregation.
     """
-    final = final_requests(history)
+    final = final_requests(history, ["status", "command", "total_elapsed_time_ms",
+                                     "data_processed_mb"])
     train = (final
              .where((F.col("status") == "Completed")
                     & F.col("total_elapsed_time_ms").isNotNull()
@@ -321,7 +322,7 @@ def cost_forecast_by_login(history: DataFrame, horizon_weeks: int = 4,
     trend line; the forecast is the line's value at each future week, floored at zero.
     Logins with fewer than ``min_weeks`` weeks get their mean weekly cost.
     """
-    final = final_requests(history)
+    final = final_requests(history, ["login_name", "start_time", "data_processed_mb"])
     weekly = (final
               .groupBy(normalized_login().alias("login"),
                        monday_of_week("start_time").alias("week"))
@@ -366,7 +367,8 @@ def login_sessions(history: DataFrame, gap_minutes: int = 30,
     start, when end is null) of the login's earlier rows. Rows with equal start times
     share a session.
     """
-    final = final_requests(history)
+    final = final_requests(history, ["login_name", "start_time", "end_time",
+                                     "data_processed_mb"])
     rows = final.select(
         normalized_login().alias("login"), "start_time",
         F.coalesce("end_time", "start_time").alias("v"), "data_processed_mb")
@@ -413,7 +415,7 @@ def peak_concurrent_queries(history: DataFrame) -> DataFrame:
     a prefix sum of +1/-1 events; it is computed per minute bucket and carried across
     buckets from a per-minute summary, so no task holds the whole log.
     """
-    final = final_requests(history).where(
+    final = final_requests(history, ["start_time", "end_time"]).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & (F.col("end_time") > F.col("start_time")))
     events = (final.select(F.col("start_time").alias("t"), F.lit(1).alias("d"))
