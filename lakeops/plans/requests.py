@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators import requests as ops
-from lakeops.operators.merge import SnapshotTable, upsert_files
+from lakeops.operators.merge import SnapshotTable, by_day, upsert_files
 from lakeops.session import job_folder
 from lakeops.sources.tables import read_table, table_path
 
@@ -136,7 +136,11 @@ def upsert_request_exports(table: SnapshotTable, export_files: list[str]) -> Dat
 
 def request_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the request log's export files into a new history table keyed by request_id
-    (kept under the session's checkpoint folder) and return its content."""
+    (kept under the session's checkpoint folder) and return its content.
+
+    The table is partitioned by the day a request started, which never changes between
+    its snapshots, so each export rewrites only the days it touches."""
     files = sorted(spark.read.parquet(table_path(data_dir, "request_history")).inputFiles())
-    table = SnapshotTable(spark, job_folder(spark, "request_history_upsert"))
+    table = SnapshotTable(spark, job_folder(spark, "request_history_upsert"),
+                          partition=by_day("start_time"))
     return upsert_request_exports(table, files)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import pricing
 from lakeops.operators import requests as req
-from lakeops.operators.merge import SnapshotTable
+from lakeops.operators.merge import SnapshotTable, by_day
 from lakeops.streaming.sources import parquet_stream, run_to_end
 
 LATENESS = "72 hours"
@@ -59,18 +59,26 @@ def stream_cost_per_hour(spark: SparkSession, source: str, state_root: str, tota
     Each micro-batch is merged into a table of final request states keyed by request_id
     (the preference order makes repeats, late rows and replays harmless); the totals of
     the hours touched by the batch are then recomputed from that table and merged into
-    the totals table keyed by window_start. A replayed micro-batch is recognised by its
+    the totals table keyed by window_start. Both tables are partitioned by day, so a
+    micro-batch reads and rewrites only the days it touches; only the SQL-free columns
+    the totals need are kept in the state table. A replayed micro-batch is recognised by its
     batch id and skipped. Returns the totals.
     """
-    states = SnapshotTable(spark, state_root)
-    totals = SnapshotTable(spark, totals_root)
+    states = SnapshotTable(spark, state_root, partition=by_day("start_time"))
+    totals = SnapshotTable(spark, totals_root, partition=by_day("window_start"))
+    keep = ["status", "start_time", "end_time", "total_elapsed_time_ms", "data_processed_mb"]
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.where(F.col("status") != F.lit(req.RUNNING)).select(*req.REQUEST_COLUMNS)
+        rows = batch.where(F.col("status") != F.lit(req.RUNNING)).select("request_id", *keep)
         tag = f"epoch-{epoch_id}"
-        states.merge(rows, lambda df: req.final_requests(df), tag)
+        states.merge(rows, lambda df: req.final_requests(df, keep), tag)
+        days = [r[0] for r in rows.select(F.date_format("start_time", "yyyy-MM-dd"))
+                .distinct().collect()]
+        current = states.read_parts(days)
+        if current is None:
+            return
         hours = rows.select(F.date_trunc("hour", "start_time").alias("window_start")).distinct()
-        touched = (states.read().withColumn("window_start", F.date_trunc("hour", "start_time"))
+        touched = (current.withColumn("window_start", F.date_trunc("hour", "start_time"))
                    .join(hours, "window_start", "left_semi").drop("window_start"))
         fresh = _hour_totals(touched).withColumn("_epoch", F.lit(epoch_id))
 
