@@ -136,3 +136,20 @@ def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeops.operators.run_model import run_failure_classifier as classify
 
     return classify(_pages(spark, data_dir))
+
+
+def quarantine_response_pages(directory_raw: DataFrame, inventory_raw: DataFrame,
+                              quarantine_path: str) -> DataFrame:
+    """Write every saved page whose verdict is not ok, with its verdict, to a new
+    quarantine table (error bodies are kept, never dropped); return all verdicts."""
+    from pyspark.sql import functions as F
+
+    verdicts = ops.validate_response_pages(directory_raw, inventory_raw)
+    bad = verdicts.where(F.col("verdict") != "ok")
+    d = bad.where(F.col("source") == "directory").join(
+        directory_raw.dropDuplicates(["page_id"]), "page_id")
+    i = bad.where(F.col("source") == "inventory").join(inventory_raw, "page_id")
+    cols = ["source", "page_id", "verdict", "url", "fetched_at", "status_code", "body"]
+    d.select(*cols).unionByName(i.select(*cols)).write.mode("errorifexists").parquet(
+        quarantine_path)
+    return verdicts

@@ -144,3 +144,11 @@ def request_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SnapshotTable(spark, job_folder(spark, "request_history_upsert"),
                           partition=by_day("start_time"))
     return upsert_request_exports(table, files)
+
+
+def quarantine_request_log(history: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the log rows that break a consistency rule, with their ``rules``, to a new
+    quarantine table and return the remaining rows for costing."""
+    clean, bad = ops.split_valid_requests(history)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
+    return clean
