@@ -152,12 +152,12 @@ def compact_table(spark: SparkSession, path: str,
     """Rewrite a Parquet table folder into about ceil(bytes / target) files per the same
     partition columns. Returns (files before, files after).
 
-    The new files are written completely to a staging folder inside the table (hidden
-    from readers by its ``_`` prefix) while the old ones are still being read; then the
-    old files move into a hidden ``_replaced-<stamp>`` folder and the new ones take their
-    place. Nothing is deleted: the replaced files stay available until someone removes
-    them. A folder holding a transaction log (``_delta_log``) is refused, since reading
-    it as plain Parquet would bring back removed rows.
+    The new files are written completely to a hidden staging folder next to the table
+    while the old ones are still being read. Then two folder renames swap them: the old
+    folder becomes a hidden ``_replaced-<table>-<stamp>`` sibling and the staging folder
+    takes the table's place. Nothing is deleted; the replaced files stay until someone
+    removes them. A folder holding a transaction log (``_delta_log``) is refused, since
+    reading it as plain Parquet would bring back removed rows.
     """
     fs = _Fs(spark, path)
     root = fs.qualified(path)
@@ -172,19 +172,14 @@ def compact_table(spark: SparkSession, path: str,
                        F.col("_metadata.file_size").alias("s"))
              .groupBy("f").agg(F.max("s").alias("s")).agg(F.sum("s")).first()[0]) or 0
     n_out = max(1, min(len(before), math.ceil(total / target_bytes)))
+    parent, _, name = root.rpartition("/")
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    staging = f"{root}/_compacting-{stamp}"
+    staging = f"{parent}/_compacting-{name}-{stamp}"
     shuffled = df.repartition(n_out, *part_cols) if part_cols else df.repartition(n_out)
     writer = shuffled.write.partitionBy(*part_cols) if part_cols else shuffled.write
     writer.mode("errorifexists").parquet(staging)
-    new_files = fs.data_files(staging)
-
-    replaced = f"{root}/_replaced-{stamp}"
-    for f in before:
-        fs.move(f, f"{replaced}/{_relative(f, root)}")
-    for f in new_files:
-        fs.move(f, f"{root}/{_relative(f, staging)}")
-    fs.fs.delete(fs.Path(staging), True)  # the emptied staging folder made above
+    fs.move(root, f"{parent}/_replaced-{name}-{stamp}")
+    fs.move(staging, root)
     return len(before), len(fs.data_files(root))
 
 
