@@ -56,3 +56,11 @@ def monday_of_week(d: Column | str) -> Column:
 def iso_weekday(c: Column | str) -> Column:
     """ISO day of week: 1 = Monday ... 7 = Sunday."""
     return ((F.dayofweek(_col(c)) + 5) % 7 + 1).cast("int")
+
+
+def instant_from_text(text: Column | str) -> Column:
+    """An ISO-8601 text as an instant; text without a zone is read as UTC, whatever the
+    session zone. Unparseable text gives null."""
+    t = F.trim(_col(text))
+    zoned = t.rlike(r"(?i)(z|[+-]\d\d(:?\d\d)?)$")
+    return F.try_to_timestamp(F.when(zoned, t).otherwise(F.concat(t, F.lit("Z"))))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeops.functions.timefn import instant_from_text
 from lakeops.operators.chains import BrokenChainError
 from lakeops.sources import pages as P
 
@@ -88,7 +89,7 @@ def _f(name: str) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    return F.try_to_timestamp(text)
+    return instant_from_text(text)
 
 
 # ------------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.functions.timefn import instant_from_text
 from lakeops.operators import inventory as inv
 from lakeops.operators.merge import SnapshotTable
 from lakeops.sources import pages as P
@@ -23,11 +24,11 @@ def run_records_of(pages: DataFrame) -> DataFrame:
         "workspace", "fetched_at", "page_id", "pos",
         P.field("runId").alias("runId"), P.field("pipelineName").alias("pipelineName"),
         P.field("status").alias("status"),
-        F.try_to_timestamp(P.field("runStart")).alias("runStart"),
-        F.try_to_timestamp(P.field("runEnd")).alias("runEnd"),
+        instant_from_text(P.field("runStart")).alias("runStart"),
+        instant_from_text(P.field("runEnd")).alias("runEnd"),
         P.field("durationInMs").cast("bigint").alias("durationInMs"),
         inv_by["invokedByType"].alias("invokedBy_invokedByType"),
-        F.try_to_timestamp(P.field("lastUpdated")).alias("lastUpdated"),
+        instant_from_text(P.field("lastUpdated")).alias("lastUpdated"),
     ).where(F.col("runId").isNotNull())
 
 
