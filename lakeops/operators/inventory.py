@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.timefn import instant_from_text
 from lakeops.operators.chains import BrokenChainError
+from lakeops.session import materialize
 from lakeops.sources import pages as P
 
 PAGE_COLUMNS = ["page_id", "listing", "subscription_id", "resource_group", "workspace",
@@ -388,10 +389,10 @@ def missed_scheduled_runs(raw: DataFrame, start: dt.datetime = dt.datetime(2026,
     """
     s_us, e_us = _utc_micros(start), _utc_micros(end)
     tol = tolerance_minutes * 60_000_000
-    sched = (started_schedules(raw).withColumn("period", _period_us())
-             .where(F.col("period").isNotNull())
-             .select("workspace", "trigger", "start_us", "period",
-                     F.explode("pipelines").alias("pipeline")))
+    sched = materialize(started_schedules(raw).withColumn("period", _period_us())
+                        .where(F.col("period").isNotNull())
+                        .select("workspace", "trigger", "start_us", "period",
+                                F.explode("pipelines").alias("pipeline")))
     sched = (sched.withColumn("_s", F.greatest(F.lit(s_us) - F.col("start_us"), F.lit(0)))
              .withColumn("_e", F.lit(e_us) - F.col("start_us")))
     k0 = F.expr("(_s + period - 1) div period")
@@ -473,21 +474,30 @@ def stale_workflows(raw: DataFrame, as_of: dt.datetime = dt.datetime(2026, 4, 1)
 
 
 def workspace_activity_summary(raw: DataFrame) -> DataFrame:
-    """Per workspace: pipelines, started triggers, runs and failure rate."""
+    """Per workspace: pipelines, started triggers, runs and failure rate.
+
+    The pages are parsed once; the counts are one conditional aggregation and the
+    failed runs come from the same parsed records.
+    """
     good = P.usable_pages(parsed(raw), ["url"])
-    spaces = good.where(F.col("workspace").isNotNull()).select("workspace").distinct()
-    recs = records(good)
-    pipes = (recs.where(F.col("listing") == "pipelines")
-             .groupBy("workspace").agg(F.count_distinct(_f("name")).alias("pipelines")))
     state = F.from_json(_f("properties"), "struct<runtimeState:string>")["runtimeState"]
-    trig = (recs.where((F.col("listing") == "triggers") & (state == "Started"))
-            .groupBy("workspace").agg(F.count_distinct(_f("name")).alias("started_triggers")))
-    runs = (recs.where(F.col("listing").isin("runs", "run"))
-            .groupBy("workspace").agg(F.count_distinct(_f("runId")).alias("runs")))
-    failed = (latest_runs(run_records(raw)).where(F.col("status") == "Failed")
+    recs = materialize(records(good).select(
+        "workspace", "listing", "fetched_at", "page_id", "pos",
+        _f("name").alias("name"), state.alias("state"), _f("runId").alias("runId"),
+        _f("status").alias("status"), _instant(_f("lastUpdated")).alias("lastUpdated")))
+    spaces = good.where(F.col("workspace").isNotNull()).select("workspace").distinct()
+    listing = F.col("listing")
+    counts = recs.groupBy("workspace").agg(
+        F.count_distinct(F.when(listing == "pipelines", F.col("name"))).alias("pipelines"),
+        F.count_distinct(F.when((listing == "triggers") & (F.col("state") == "Started"),
+                                F.col("name"))).alias("started_triggers"),
+        F.count_distinct(F.when(listing.isin("runs", "run"), F.col("runId"))).alias("runs"))
+    latest = latest_runs(recs.where(listing.isin("runs", "run"))
+                         .select("workspace", "fetched_at", "page_id", "pos", "runId",
+                                 "status", "lastUpdated"))
+    failed = (latest.where(F.col("status") == "Failed")
               .groupBy("workspace").agg(F.count(F.lit(1)).alias("failed")))
-    out = (spaces.join(pipes, "workspace", "left").join(trig, "workspace", "left")
-           .join(runs, "workspace", "left").join(failed, "workspace", "left")
+    out = (spaces.join(counts, "workspace", "left").join(failed, "workspace", "left")
            .na.fill(0, ["pipelines", "started_triggers", "runs", "failed"]))
     return out.select(
         "workspace", F.col("pipelines").cast("bigint"), F.col("started_triggers").cast("bigint"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions import pricing, sqltext
 from lakeops.functions.timefn import iso_weekday, monday_of_week, ntz_micros
+from lakeops.session import materialize
 
 RUNNING = "Running"
 KNOWN_STATUSES = ("Completed", "Failed", "Cancelled", "Running")
@@ -375,7 +376,8 @@ def login_sessions(history: DataFrame, gap_minutes: int = 30,
     starts = (rows.groupBy("login", "start_time")
               .agg(F.max("v").alias("vmax"), F.count(F.lit(1)).alias("n"),
                    F.sum(pricing.billable_mb("data_processed_mb")).alias("billable")))
-    starts = starts.withColumn("b", F.date_trunc(bucket, "start_time"))
+    # read by the local windows and by the bucket summaries: computed once
+    starts = materialize(starts.withColumn("b", F.date_trunc(bucket, "start_time")))
 
     # latest end among earlier start times: inside the bucket, then carried across buckets
     w_local = (Window.partitionBy("login", "b").orderBy("start_time")
@@ -418,10 +420,12 @@ def peak_concurrent_queries(history: DataFrame) -> DataFrame:
     final = final_requests(history, ["start_time", "end_time"]).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & (F.col("end_time") > F.col("start_time")))
-    events = (final.select(F.col("start_time").alias("t"), F.lit(1).alias("d"))
-              .unionByName(final.select(F.col("end_time").alias("t"), F.lit(-1).alias("d"))))
+    events = final.select(F.inline(F.array(
+        F.struct(F.col("start_time").alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col("end_time").alias("t"), F.lit(-1).alias("d")))))
     deltas = events.groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
-    deltas = deltas.withColumn("m", F.date_trunc("minute", "t"))
+    # read by four branches below: computed once from a single scan of the log
+    deltas = materialize(deltas.withColumn("m", F.date_trunc("minute", "t")))
 
     minutes = deltas.groupBy("m").agg(F.sum("d").alias("md"))
     w_m = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, -1)

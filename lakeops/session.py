@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,9 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save an intermediate that several branches of a plan read (to the checkpoint
+    folder, reliably), so the source is scanned and parsed once instead of per branch."""
+    return df.checkpoint(eager=True)
