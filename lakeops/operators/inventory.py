@@ -78,11 +78,9 @@ def check_complete(raw: DataFrame, listings: list[str]) -> None:
 
 def records(pages: DataFrame) -> DataFrame:
     """Records of usable pages: value-array elements, or the bare object of a 'run' page."""
-    listed = pages.where(F.col("has_value")).select(
-        *PAGE_COLUMNS, F.posexplode("records").alias("pos", "rec"))
-    bare = pages.where(~F.col("has_value") & (F.col("listing") == "run")).select(
-        *PAGE_COLUMNS, F.lit(0).alias("pos"), F.col("object").alias("rec"))
-    return listed.unionByName(bare)
+    found = (F.when(F.col("has_value"), F.col("records"))
+             .when(F.col("listing") == "run", F.array(F.col("object"))))
+    return pages.select(*PAGE_COLUMNS, F.posexplode(found).alias("pos", "rec"))
 
 
 def _f(name: str) -> Column:
@@ -180,11 +178,10 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def run_status_lookup(raw: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """Latest record of the asked runs; by default the runIds of the bare run pages."""
-    runs = run_records(raw)
+    runs = materialize(run_records(raw))
     if run_ids is None:
-        asked = (P.parse_pages(raw.where(F.col("listing") == "run"), None)
-                 .where(F.col("parses"))
-                 .select(F.col("object")["runId"].alias("runId"))
+        # every run page's own run is asked for
+        asked = (runs.where(F.col("listing") == "run").select("runId")
                  .where(F.col("runId").isNotNull()).distinct())
     else:
         asked = run_ids.select("runId").distinct()
@@ -265,9 +262,12 @@ def workflow_call_closure(raw: DataFrame) -> DataFrame:
     edge and keeps the pairs not seen before, so the number of rounds is the longest
     shortest call path.
     """
-    edges = pipeline_edges(raw).cache()
-    defined = workflow_inventory(raw).select(
-        "workspace", F.col("name").alias("callee")).distinct()
+    inv = materialize(workflow_inventory(raw).select("workspace", "name", "called"))
+    edges = materialize(inv.select("workspace", F.col("name").alias("pipeline"),
+                                   F.explode("called").alias("callee"))
+                        .where(F.col("callee").isNotNull() & F.col("pipeline").isNotNull())
+                        .distinct())
+    defined = inv.select("workspace", F.col("name").alias("callee")).distinct()
     reached = edges.select("workspace", "pipeline", "callee", F.lit(1).alias("depth"))
     frontier = reached
     depth = 1
@@ -338,7 +338,7 @@ def trigger_schedule_expansion(raw: DataFrame,
     """
     s_us, e_us = _utc_micros(start), _utc_micros(end)
     day_us = 86_400_000_000
-    sched = started_schedules(raw).withColumn("period", _period_us())
+    sched = materialize(started_schedules(raw).withColumn("period", _period_us()))
 
     fixed = sched.where(F.col("period").isNotNull())
     first_day = F.floor(F.greatest(F.col("start_us"), F.lit(s_us)) / day_us).cast("bigint")
