@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators import inventory as ops
-from lakeops.operators.merge import SnapshotTable, upsert_files
+from lakeops.operators.merge import SnapshotTable, by_key_bucket, upsert_files
 from lakeops.session import job_folder
 from lakeops.sources import pages as P
 from lakeops.sources.tables import read_table, table_path
@@ -127,7 +127,8 @@ def upsert_run_pages(table: SnapshotTable, page_files: list[str]) -> DataFrame:
 def runs_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every saved run page into a new runs table and return its content."""
     files = sorted(spark.read.parquet(table_path(data_dir, "inventory_pages")).inputFiles())
-    table = SnapshotTable(spark, job_folder(spark, "runs_latest_upsert"))
+    table = SnapshotTable(spark, job_folder(spark, "runs_latest_upsert"),
+                          partition=by_key_bucket("runId"))
     return upsert_run_pages(table, files)
 
 
