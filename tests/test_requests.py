@@ -119,3 +119,37 @@ def test_fit_matches_closed_form(spark):
         assert g.slope == pytest.approx(slope, rel=1e-9, abs=1e-12)
         assert g.intercept == pytest.approx(intercept, rel=1e-9)
         assert g.r2 == pytest.approx(r2, rel=1e-9, abs=1e-12)
+
+
+def _python_table_refs(text):
+    """The referenced-table rule written out directly in Python, for comparison."""
+    import re
+    if text is None:
+        return set()
+    unquoted = re.sub(r"'(?:[^']|'')*'", " ", text)
+    part = r"\[?[^\W]+\]?"
+    found = set()
+    for m in re.finditer(r"(?i)(?<![^\W])(?:from|join|into|table|view)\s+(" + part + r"\." + part + r")(?![\w.\[])",
+                         unquoted):
+        found.add(m.group(1).replace("[", "").replace("]", "").lower())
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_referenced_tables_match_brute_force(spark, folder):
+    from collections import defaultdict
+    from decimal import Decimal
+    d = data_dir(folder)
+    finals = duck_rows(d, """
+        SELECT query_text, data_processed_mb FROM (
+          SELECT *, row_number() OVER (PARTITION BY request_id
+                                       ORDER BY end_time DESC NULLS LAST, status) rn
+          FROM request_history WHERE status <> 'Running') WHERE rn = 1""")
+    expected = defaultdict(lambda: [0, 0])
+    for text, mb in finals:
+        for ref in _python_table_refs(text):
+            expected[ref][0] += 1
+            if mb is not None:
+                expected[ref][1] += 10 if mb < 10 else mb
+    want = [(ref, n, Decimal(b) * Decimal("0.00005")) for ref, (n, b) in expected.items()]
+    assert_same_rows(spark_rows(jobs.cost_by_referenced_table(spark, d)), want)
