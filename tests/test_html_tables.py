@@ -39,3 +39,30 @@ def test_first_table_cells_in_spark(spark):
     out = {(r.page_id, r.row_no): r.cells for r in first_table_cells(pages).collect()}
     assert set(out) == {(1, 1), (1, 2), (1, 3), (1, 4)}
     assert out[(1, 3)]["GUID"] == "G2" and out[(1, 3)]["Planos"] is None
+
+
+def test_round_trip_of_rendered_tables():
+    import html
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    word = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc", "Zs", "Zl", "Zp")),
+                   min_size=1, max_size=8)
+    cell = st.lists(word, min_size=1, max_size=3).map(" ".join)
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(cell, min_size=1, max_size=4, unique=True),
+           st.lists(st.lists(st.one_of(cell, st.none()), min_size=4, max_size=4),
+                    min_size=0, max_size=5))
+    def check(header, rows):
+        width = len(header)
+        body = "".join("<tr>" + "".join(f"<td>{html.escape(c) if c else ''}</td>"
+                                        for c in r[:width]) + "</tr>" for r in rows)
+        page = ("<table><tr>" + "".join(f"<th>{html.escape(h)}</th>" for h in header)
+                + "</tr>" + body + "</table>")
+        got = table_rows(page)
+        assert got == [(i + 1, {h: r[j] for j, h in enumerate(header)})
+                       for i, r in enumerate(rows)]
+
+    check()
