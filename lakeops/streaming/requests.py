@@ -30,7 +30,9 @@ def request_log_stream_ingest(spark: SparkSession, source: str, sink: str, check
     # watermarks need an instant; the wall-clock start time is read as one for that only
     stream = parquet_stream(spark, source).withColumn(
         "_event_time", F.col("start_time").cast("timestamp"))
-    deduped = (stream.withWatermark("_event_time", lateness)
+    # rows at the watermark itself are dropped as late: a minute's margin keeps rows
+    # exactly ``lateness`` behind
+    deduped = (stream.withWatermark("_event_time", f"{lateness} 1 minute")
                .dropDuplicates(["request_id", "status", "_event_time"])
                .select(*req.REQUEST_COLUMNS))
     writer = (deduped.writeStream.format("parquet").outputMode("append")
@@ -59,22 +61,25 @@ def stream_cost_per_hour(spark: SparkSession, source: str, state_root: str, tota
     Each micro-batch is merged into a table of final request states keyed by request_id
     (the preference order makes repeats, late rows and replays harmless); the totals of
     the hours touched by the batch are then recomputed from that table and merged into
-    the totals table keyed by window_start. Both tables are partitioned by day, so a
-    micro-batch reads and rewrites only the days it touches; only the SQL-free columns
-    the totals need are kept in the state table. A replayed micro-batch is recognised by its
+    the totals table keyed by window_start. The state table is partitioned by day, so a
+    micro-batch reads and rewrites only the days it touches, and it keeps only the
+    SQL-free columns the totals need; the totals table has one row per hour. A replayed micro-batch is recognised by its
     batch id and skipped. Returns the totals.
     """
     states = SnapshotTable(spark, state_root, partition=by_day("start_time"))
-    totals = SnapshotTable(spark, totals_root, partition=by_day("window_start"))
+    # one row per hour of the data's span: small at any data size, rewritten whole
+    totals = SnapshotTable(spark, totals_root)
     keep = ["status", "start_time", "end_time", "total_elapsed_time_ms", "data_processed_mb"]
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col("status") != F.lit(req.RUNNING)).select("request_id", *keep)
         tag = f"epoch-{epoch_id}"
-        states.merge(rows, lambda df: req.final_requests(df, keep), tag)
-        days = [r[0] for r in rows.select(F.date_format("start_time", "yyyy-MM-dd"))
-                .distinct().collect()]
-        current = states.read_parts(days)
+        if states.merge(rows, lambda df: req.final_requests(df, keep), tag):
+            current = states.read_latest_write()  # the days this batch touched
+        else:
+            days = [r[0] for r in rows.select(F.date_format("start_time", "yyyy-MM-dd"))
+                    .distinct().collect()]
+            current = states.read_parts(days)
         if current is None:
             return
         hours = rows.select(F.date_trunc("hour", "start_time").alias("window_start")).distinct()

@@ -117,3 +117,38 @@ def test_file_stream_copies_each_file_once(spark, fresh_dir):
     with open(f"{dst}/a.txt", "rb") as f:
         assert f.read() == b"a"
     assert len(spark.read.option("recursiveFileLookup", "true").parquet(man).collect()) == len(out)
+
+
+def test_rows_72_hours_late_are_kept(spark, fresh_dir):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 10, 12, 0, 0)
+    schema = ("request_id string, status string, login_name string, start_time timestamp_ntz, "
+              "end_time timestamp_ntz, total_elapsed_time_ms bigint, data_processed_mb bigint, "
+              "command string, query_text string")
+
+    def row(rid, start, status="Completed"):
+        # made-up request rows
+        return (rid, status, "u@x.invalid", start, start + dt.timedelta(seconds=1), 1000, 20,
+                "SELECT", "select 1")
+
+    landing = f"{fresh_dir}/landing"
+    batches = [
+        [row("Q1", base), row("Q2", base + dt.timedelta(hours=5))],
+        [row("Q3", base + dt.timedelta(hours=5) - dt.timedelta(hours=72)),
+         row("Q1", base)],
+        [row("Q4", base + dt.timedelta(hours=5) - dt.timedelta(hours=71, minutes=59)),
+         row("Q3", base + dt.timedelta(hours=5) - dt.timedelta(hours=72))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{fresh_dir}/b{i}")
+        for name in os.listdir(f"{fresh_dir}/b{i}"):
+            if name.endswith(".parquet"):
+                os.makedirs(landing, exist_ok=True)
+                os.replace(f"{fresh_dir}/b{i}/{name}", f"{landing}/{i:03d}-{name}")
+        out = requests.request_log_stream_ingest(spark, landing, f"{fresh_dir}/sink",
+                                                 f"{fresh_dir}/ck")
+        hourly = requests.stream_cost_per_hour(spark, landing, f"{fresh_dir}/st",
+                                               f"{fresh_dir}/tot", f"{fresh_dir}/ck2")
+    assert sorted(r.request_id for r in out.collect()) == ["Q1", "Q2", "Q3", "Q4"]
+    assert sum(r.requests for r in hourly.collect()) == 4
