@@ -41,8 +41,8 @@ def run_failure_classifier(raw: DataFrame, train_share: float = 0.8,
     data = run_features(raw).withColumn("t", F.unix_micros("runStart"))
     cutoff = data.approxQuantile("t", [train_share], 0.001)[0]
     train, test = data.where(F.col("t") <= cutoff), data.where(F.col("t") > cutoff)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-              for c in CATEGORIES]
+    stages = [StringIndexer(inputCols=list(CATEGORIES),
+                            outputCols=[f"{c}_i" for c in CATEGORIES], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                                 outputCols=[f"{c}_v" for c in CATEGORIES],
                                 handleInvalid="keep"))
