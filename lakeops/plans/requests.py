@@ -146,6 +146,12 @@ def request_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_request_exports(table, files)
 
 
+def clean_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request-log rows that pass every consistency rule, ready for costing."""
+    clean, _ = ops.split_valid_requests(_history(spark, data_dir))
+    return clean
+
+
 def quarantine_request_log(history: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the log rows that break a consistency rule, with their ``rules``, to a new
     quarantine table and return the remaining rows for costing."""

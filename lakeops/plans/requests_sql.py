@@ -211,3 +211,15 @@ peaks AS (SELECT day, max(k) AS peak FROM counted GROUP BY day HAVING max(k) > 0
 SELECT p.day, p.peak, min(c.t) AS peak_at
 FROM peaks p JOIN counted c ON c.day = p.day AND c.k = p.peak GROUP BY p.day, p.peak
 """
+
+REQUESTS_PASSING_ALL_RULES = """
+SELECT * FROM request_history r
+WHERE status IN ('Completed', 'Failed', 'Cancelled', 'Running')
+  AND NOT coalesce(end_time < start_time, FALSE)
+  AND NOT (status <> 'Running' AND end_time IS NULL)
+  AND NOT (status <> 'Running' AND total_elapsed_time_ms IS NULL)
+  AND NOT coalesce(abs(epoch_us(end_time) - epoch_us(start_time)
+                       - total_elapsed_time_ms * 1000) > 1000000, FALSE)
+  AND NOT coalesce(total_elapsed_time_ms < 0 OR data_processed_mb < 0, FALSE)
+  AND NOT (query_text IS NULL OR regexp_replace(query_text, '\\s+', '', 'g') = '')
+"""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.login_cost_anomalies, sql.LOGIN_COST_ANOMALIES),
     (jobs.login_sessions, sql.LOGIN_SESSIONS),
     (jobs.peak_concurrent_queries, sql.DAILY_PEAK_CONCURRENCY),
+    (jobs.clean_request_log, sql.REQUESTS_PASSING_ALL_RULES),
 ]
 
 
