@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the directory jobs, over views named
 ``directory_pages``, ``license_detail_pages`` and ``request_history``."""
 
+from lakeops.operators.directory import EXTRA_USER_FIELDS, REQUESTED_USER_FIELDS
+
 # Usable fetch of each (crawl, url): status 200 and a body that is a JSON object; the
 # latest such fetch. Records of their value arrays with their 0-based position.
 _USABLE_RECORDS = """
@@ -171,3 +173,20 @@ SELECT g.user_id, CAST(g.version AS INTEGER) AS version, v.crawl_time AS valid_f
 FROM g JOIN v ON v.tenant_id = g.tenant_id AND v.user_id = g.user_id AND v.n = g.n0
 LEFT JOIN crawls c ON c.tenant_id = g.tenant_id AND c.n = g.n1 + 1
 """
+
+_EXPORT_FIELDS = list(REQUESTED_USER_FIELDS + EXTRA_USER_FIELDS)
+_ARRAYS = {"assignedLicenses", "memberOf", "licenseDetails"}
+
+LATEST_CRAWL_USER_EXPORT = """
+WITH c AS (SELECT arg_max(crawl_id, (fetched_at, crawl_id)) AS crawl_id FROM directory_pages),
+u AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn
+    FROM directory_pages p JOIN c USING (crawl_id)
+    WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT') WHERE rn = 1),
+r AS (SELECT unnest(from_json(body->'value', '["JSON"]')) AS rec FROM u
+      WHERE json_type(body, '$.value') = 'ARRAY')
+SELECT """ + ",\n       ".join(
+    (f"CASE WHEN json_type(rec, '$.{f}') IN ('NULL') OR json_type(rec, '$.{f}') IS NULL "
+     f"THEN NULL ELSE CAST(rec->'{f}' AS VARCHAR) END AS {f}") if f in _ARRAYS
+    else f"rec->>'{f}' AS {f}" for f in _EXPORT_FIELDS) + "\nFROM r\n"
