@@ -45,10 +45,10 @@ class ListingError(ValueError):
 
 
 def parsed(raw: DataFrame) -> DataFrame:
-    """Parse every saved page; the next link is read per listing from the body map."""
-    p = P.parse_pages(raw, None)
-    link = F.coalesce(F.col("object")["nextLink"], F.col("object")["continuationToken"])
-    return p.withColumn("next_link", F.when(F.col("parses"), link))
+    """Parse every saved page once: records, the next link of paged listings, and the
+    whole object of bare run pages."""
+    return P.parse_pages(raw, link_fields=["nextLink", "continuationToken"],
+                         object_when=F.col("listing") == "run")
 
 
 def usable(raw: DataFrame, listings: list[str]) -> DataFrame:

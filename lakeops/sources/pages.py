@@ -19,29 +19,35 @@ _CORRUPT = "_corrupt_body"
 
 
 def parse_pages(pages: DataFrame, link_field: str | None = "@odata.nextLink",
-                body_col: str = "body") -> DataFrame:
-    """Add the parsed body to each saved page.
+                body_col: str = "body", link_fields: list[str] | None = None,
+                object_when: Column | None = None) -> DataFrame:
+    """Add the parsed body to each saved page, parsing each body once.
 
-    New columns: ``parses`` (the body is a JSON object), ``has_value`` (it holds an
-    array named ``value``), ``records`` (that array, elements as maps; null without it),
-    ``next_link`` (the link field, null when absent) and ``object`` (the whole body as a
-    map, for bodies that are a bare record).
+    New columns: ``parses`` (the body is a JSON object), ``records`` (its ``value``
+    array, elements as maps; null without one), ``has_value``, ``next_link`` (the first
+    present of the link fields) and ``object`` (the whole body as a map, only for rows
+    where ``object_when`` holds, such as pages holding one bare record).
+
+    A body whose fields have unexpected types is flagged by the single typed parse; only
+    those rows are parsed again, as a plain map, to tell a valid object from bad JSON.
     """
-    fields = [f"`value` array<{RECORD_TYPE}>"]
-    if link_field:
-        fields.append(f"`{link_field}` string")
+    links = list(link_fields) if link_fields is not None else ([link_field] if link_field else [])
+    fields = [f"`value` array<{RECORD_TYPE}>"] + [f"`{name}` string" for name in links]
     fields.append(f"`{_CORRUPT}` string")
-    parsed = F.from_json(F.col(body_col), ", ".join(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    obj = F.from_json(F.col(body_col), RECORD_TYPE)
-    out = (pages
-           .withColumn("_p", parsed)
-           .withColumn("object", obj)
-           .withColumn("parses", F.col("object").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull())
-           .withColumn("records", F.when(F.col("parses"), F.col("_p.value")))
-           .withColumn("has_value", F.col("records").isNotNull()))
-    link = F.col("_p").getField(link_field) if link_field else F.lit(None).cast("string")
-    return out.withColumn("next_link", F.when(F.col("parses"), link)).drop("_p")
+    body = F.col(body_col)
+    typed = F.from_json(body, ", ".join(fields),
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    withp = pages.withColumn("_p", typed)
+    p = F.col("_p")
+    clean = p[_CORRUPT].isNull()
+    parses = p.isNotNull() & (clean | F.from_json(body, RECORD_TYPE).isNotNull())
+    records = F.when(p.isNotNull() & clean, p["value"])
+    link = F.coalesce(*[p[name] for name in links]) if links else F.lit(None).cast("string")
+    obj = (F.when(object_when, F.from_json(body, RECORD_TYPE)) if object_when is not None
+           else F.lit(None).cast(RECORD_TYPE))
+    return withp.select(*pages.columns, parses.alias("parses"), records.alias("records"),
+                        records.isNotNull().alias("has_value"),
+                        F.when(parses, link).alias("next_link"), obj.alias("object"))
 
 
 def is_usable(status_col: str = "status_code") -> Column:

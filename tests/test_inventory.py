@@ -108,3 +108,24 @@ def test_percentiles_within_rank_tolerance(spark):
             hi = sum(1 for v in vals if v <= p)
             exact = -(-int(q * n * 1000000) // 1000000)
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
+
+
+def test_page_verdicts_for_odd_bodies(spark):
+    t = dt.datetime(2026, 1, 1)
+    # made-up saved pages: a value that is not an array, a cut-off body, a bare run
+    inv_rows = _inventory(spark, [
+        (1, "pipelines", "s", "g", "w", "u1", t, 200, '{"value":"not a list"}'),
+        (2, "pipelines", "s", "g", "w", "u2", t, 200, '{"value":[{"name":"p"}'),
+        (3, "run", "s", "g", "w", "u3", t, 200, '{"runId":"r1","status":"Failed"}'),
+        (4, "runs", "s", "g", "w", "u4", t, 200, '[1, 2]'),
+        (5, "runs", "s", "g", "w", "u5", t, 429, '{"error":{"code":"TooManyRequests"}}'),
+        (6, "runs", "s", "g", "w", "u5", t + dt.timedelta(seconds=1), 200, '{"value":[]}'),
+    ])
+    directory = spark.createDataFrame(
+        [], "page_id bigint, crawl_id bigint, tenant_id string, url string, "
+            "fetched_at timestamp_ntz, status_code int, body string")
+    got = {r.page_id: (r.verdict, r.records, r.superseded)
+           for r in ops.validate_response_pages(directory, inv_rows).collect()}
+    assert got == {1: ("no_value", None, False), 2: ("bad_json", None, False),
+                   3: ("ok", 1, False), 4: ("bad_json", None, False),
+                   5: ("http_error", None, True), 6: ("ok", 0, False)}
