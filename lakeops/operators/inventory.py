@@ -159,7 +159,7 @@ def run_records(raw: DataFrame) -> DataFrame:
         _f("runId").alias("runId"), _f("pipelineName").alias("pipelineName"),
         _f("status").alias("status"), _f("message").alias("message"),
         _instant(_f("runStart")).alias("runStart"), _instant(_f("runEnd")).alias("runEnd"),
-        _f("durationInMs").cast("bigint").alias("durationInMs"),
+        _f("durationInMs").try_cast("bigint").alias("durationInMs"),
         inv["name"].alias("invokedBy_name"),
         inv["invokedByType"].alias("invokedBy_invokedByType"),
         _instant(_f("lastUpdated")).alias("lastUpdated"))
@@ -502,7 +502,7 @@ def workspace_activity_summary(raw: DataFrame) -> DataFrame:
     return out.select(
         "workspace", F.col("pipelines").cast("bigint"), F.col("started_triggers").cast("bigint"),
         F.col("runs").cast("bigint"), F.col("failed").cast("bigint"),
-        F.when(F.col("runs") > 0, F.col("failed") / F.col("runs")).alias("failure_rate"))
+        F.try_divide(F.col("failed"), F.when(F.col("runs") > 0, F.col("runs"))).alias("failure_rate"))
 
 
 # ------------------------------------------------------------------------------------

@@ -236,7 +236,8 @@ def login_cost_anomalies(history: DataFrame, lookback_days: int = 28, min_days:
               .withColumn("n", F.count("cost").over(w))
               .withColumn("baseline_mean", F.avg("cost").over(w))
               .withColumn("baseline_std", F.stddev_pop("cost").over(w))
-              .withColumn("z", (F.col("cost") - F.col("baseline_mean")) / F.col("baseline_std")))
+              .withColumn("z", F.try_divide(F.col("cost") - F.col("baseline_mean"),
+                                            F.col("baseline_std"))))
     return (scored
             .where((F.col("n") >= min_days) & (F.col("baseline_std") > 0)
                    & (F.col("z") > z_threshold))

@@ -26,7 +26,7 @@ def run_records_of(pages: DataFrame) -> DataFrame:
         P.field("status").alias("status"),
         instant_from_text(P.field("runStart")).alias("runStart"),
         instant_from_text(P.field("runEnd")).alias("runEnd"),
-        P.field("durationInMs").cast("bigint").alias("durationInMs"),
+        P.field("durationInMs").try_cast("bigint").alias("durationInMs"),
         inv_by["invokedByType"].alias("invokedBy_invokedByType"),
         instant_from_text(P.field("lastUpdated")).alias("lastUpdated"),
     ).where(F.col("runId").isNotNull())
