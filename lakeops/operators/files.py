@@ -114,8 +114,3 @@ def settled_files(files: DataFrame, manifest: DataFrame, as_of: dt.datetime,
             .select("name", "length", "md5"))
     return (cand.join(held, ["name", "length", "md5"], "left_anti")
             .select("name", "length", "md5", F.lit("copied").alias("status"), "content"))
-
-
-def landing_sources(files: DataFrame) -> Column:
-    """The source folder of a landing path: its second segment."""
-    return F.split(F.col("path"), "/")[1]
