@@ -21,8 +21,6 @@ from lakeops.sources import pages as P
 
 PAGE_COLUMNS = ["page_id", "listing", "subscription_id", "resource_group", "workspace",
                 "url", "fetched_at"]
-NEXT_FIELDS = {"pipelines": "nextLink", "triggers": "nextLink", "resources": "nextLink",
-               "runs": "continuationToken"}
 
 PROPERTIES_PIPELINE = (
     "struct<folder:struct<name:string>,description:string,lastPublishTime:string,"

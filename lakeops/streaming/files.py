@@ -11,9 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeops.sources.files import MANIFEST_SCHEMA, copy_tree, list_tree, relative_name, write_contents
+from lakeops.sources.files import (MANIFEST_SCHEMA, copy_tree, list_tree, relative_name,
+                                   write_contents)
 from lakeops.streaming.sources import run_to_end
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -8,7 +8,6 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from lakeops.functions import crypto as C
 from lakeops.plans import crypto as jobs
 from lakeops.sources.tables import read_table
 from tests.conftest import data_dir
