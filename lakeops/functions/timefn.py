@@ -36,7 +36,8 @@ def utc_wall_clock(instant: Column | str) -> Column:
     rem = micros - days * F.lit(MICROS_PER_DAY)
     hours = F.floor(rem / F.lit(3_600_000_000)).cast("int")
     minutes = F.floor((rem % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
-    secs = ((rem % F.lit(60_000_000)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    micros_in_minute = (rem % F.lit(60_000_000)).cast("decimal(18,0)")
+    secs = (micros_in_minute / F.lit(1_000_000)).cast("decimal(18,6)")
     d = F.date_from_unix_date(days.cast("int"))
     return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hours, minutes, secs)
 

@@ -500,7 +500,8 @@ def workspace_activity_summary(raw: DataFrame) -> DataFrame:
     return out.select(
         "workspace", F.col("pipelines").cast("bigint"), F.col("started_triggers").cast("bigint"),
         F.col("runs").cast("bigint"), F.col("failed").cast("bigint"),
-        F.try_divide(F.col("failed"), F.when(F.col("runs") > 0, F.col("runs"))).alias("failure_rate"))
+        F.try_divide(F.col("failed"), F.when(F.col("runs") > 0, F.col("runs")))
+        .alias("failure_rate"))
 
 
 # ------------------------------------------------------------------------------------

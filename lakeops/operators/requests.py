@@ -131,7 +131,8 @@ def cost_by_login_day(history: DataFrame) -> DataFrame:
             .groupBy(normalized_login().alias("login"), F.to_date("start_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("status") == "Failed", 1)).alias("failed"),
-                 F.coalesce(F.sum("data_processed_mb"), F.lit(0)).cast("bigint").alias("processed_mb"),
+                 F.coalesce(F.sum("data_processed_mb"), F.lit(0)).cast("bigint")
+                 .alias("processed_mb"),
                  F.coalesce(F.sum(pricing.billable_mb("data_processed_mb")), F.lit(0))
                  .cast("bigint").alias("billable_mb"),
                  pricing.total_cost("data_processed_mb").alias("cost_usd")))
@@ -166,7 +167,8 @@ def hourly_load_profile(history: DataFrame) -> DataFrame:
             .groupBy(iso_weekday("start_time").alias("weekday"),
                      F.hour("start_time").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.coalesce(F.sum("data_processed_mb"), F.lit(0)).cast("bigint").alias("processed_mb"),
+                 F.coalesce(F.sum("data_processed_mb"), F.lit(0)).cast("bigint")
+                 .alias("processed_mb"),
                  F.avg("total_elapsed_time_ms").alias("avg_elapsed_ms")))
 
 

@@ -1,9 +1,9 @@
 """Predicting pipeline-run failures from the pipeline, its trigger type and start time.
 
 A Spark ML pipeline (one-hot categories plus hour and weekday, regularised logistic
-regression, so the scores stay calibrated probabilities) is trained on the earlier runs and scored on the
-later ones, so the reported scores are held-out predictions. Training is distributed;
-only the time cut-off (one quantile) comes back to the driver.
+regression, so the scores stay calibrated probabilities) is trained on the earlier runs
+and scored on the later ones, so the reported scores are held-out predictions. Training
+is distributed; only the time cut-off (one quantile) comes back to the driver.
 """
 
 from __future__ import annotations
