@@ -12,8 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeops.sources.files import (MANIFEST_SCHEMA, copy_tree, list_tree, relative_name,
-                                   write_contents)
+from lakeops.sources.files import MANIFEST_SCHEMA, copy_tree, list_tree, relative_name
 from lakeops.streaming.sources import run_to_end
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -49,9 +48,9 @@ def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest
     """Copy each file that appears under ``src_root`` once, recording (name, length, md5,
     status) in a manifest folder; then sweep up files the stream source skips.
 
-    Each micro-batch writes its copies and then its manifest rows to
-    ``<manifest_root>/batch-<id>``; a replayed micro-batch finds that folder and does
-    nothing. Returns the whole manifest.
+    Each micro-batch copies its new files (streamed in chunks, not held as rows) and then
+    writes their manifest rows to ``<manifest_root>/batch-<id>``; a replayed micro-batch
+    finds that folder and does nothing. Returns the whole manifest.
     """
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
@@ -62,10 +61,12 @@ def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest
         target = f"{manifest_root}/batch-{epoch_id}"
         if _fs_exists(spark, target):
             return
-        named = batch.select(relative_name("path", src_root).alias("name"), "content")
+        # only paths travel through the stream (the file source skips reading bytes it is
+        # not asked for); each file is then copied and hashed in chunks by the copier
+        named = batch.select(relative_name("path", src_root).alias("name"))
         known = read_manifest(spark, manifest_root).select("name")
         todo = named.join(known, "name", "left_anti")
-        write_contents(todo, dst_root).write.parquet(target)
+        copy_tree(spark, src_root, dst_root, names=todo).write.parquet(target)
 
     writer = (stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
