@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+LOW = np.uint64(0xFFFFFFFF)
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -72,6 +73,29 @@ class SpanHasher:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
+def smallest_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each run of ``window`` hashes, the smallest (by its upper half) and its position.
+
+    Both are in one number, which the two functions below take apart; of equal hashes the
+    rightmost counts.
+    """
+    smallest, width = upper_half(hashes) << np.uint64(32) | (
+        LOW - np.arange(len(hashes), dtype=np.uint64)), 1
+    while width < window and len(smallest):
+        step = min(width, window - width)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        width += step
+    return smallest
+
+
+def upper_half(marks: np.ndarray) -> np.ndarray:
+    return marks >> np.uint64(32)
+
+
+def position(marks: np.ndarray) -> np.ndarray:
+    return (LOW - (marks & LOW)).astype(np.int64)
+
+
 def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring offsets."""
     sums = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lakeops.llm.arrays import SpanHasher, text_slices
+from lakeops.llm.arrays import (LOW, SpanHasher, position, smallest_in_windows, text_slices,
+                                upper_half)
 
 GRAM = 24
 WINDOW = 64
@@ -32,13 +33,7 @@ def winnow(hasher: SpanHasher, texts: list[str], gram: int, window: int) -> pa.A
     grams = len(chars) - gram + 1
     if grams > 0:
         hashes = hasher.spans(slice(0, grams), slice(gram, None))
-        ranked = (hashes >> np.uint64(32) << np.uint64(32)) | (
-            np.uint64(0xFFFFFFFF) - np.arange(grams, dtype=np.uint64))
-        smallest, width = ranked, 1
-        while width < window and len(smallest):
-            step = min(width, window - width)
-            smallest = np.minimum(smallest[:-step], smallest[step:])
-            width += step
+        smallest = smallest_in_windows(hashes, window)
         full = sizes >= gram + window - 1
         inside = np.zeros(len(chars) + 1, np.int64)
         np.add.at(inside, starts[full], 1)
@@ -47,18 +42,19 @@ def winnow(hasher: SpanHasher, texts: list[str], gram: int, window: int) -> pa.A
         found.append(chosen[np.append(True, chosen[1:] != chosen[:-1])[:len(chosen)]])
         brief = (sizes >= gram) & ~full
         for start, end in zip(starts[brief], ends[brief]):
-            found.append(ranked[start:end - gram + 1].min(keepdims=True))
+            marks = smallest_in_windows(hashes[start:end - gram + 1], end - gram + 1 - start)
+            found.append(marks - np.uint64(start))
     tiny = (sizes > 0) & (sizes < gram)
-    found.append((hasher.spans(starts[tiny], ends[tiny]) >> np.uint64(32) << np.uint64(32))
-                 | (np.uint64(0xFFFFFFFF) - starts[tiny].astype(np.uint64)))
+    found.append(upper_half(hasher.spans(starts[tiny], ends[tiny])) << np.uint64(32)
+                 | (LOW - starts[tiny].astype(np.uint64)))
     marks = np.concatenate(found)
-    places = (np.uint64(0xFFFFFFFF) - (marks & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    places = position(marks)
     order = np.argsort(places, kind="stable")
     marks, places = marks[order], places[order]
     row = np.searchsorted(ends, places, side="right")
     offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
     pairs = pa.StructArray.from_arrays(
-        [pa.array((marks >> np.uint64(32)).astype(np.int64)),
+        [pa.array(upper_half(marks).astype(np.int64)),
          pa.array((places - starts[row]).astype(np.int32))], fields=list(MARKS))
     return pa.ListArray.from_arrays(pa.array(offsets), pairs)
 

@@ -97,7 +97,7 @@ def features(text: str, start: int, end: int) -> tuple[int, ...]:
     """What the span classifier sees: size and make-up of the token, and its quotes."""
     token = text[start:end]
     share = len(digits(token)) / len(token)
-    quoted = text[start - 1:start] in ('"', "'") and text[end:end + 1] in ('"', "'")
+    quoted = text[max(start - 1, 0):start] in ('"', "'") and text[end:end + 1] in ('"', "'")
     return (int(len(token) >= 16), int(len(token) >= 24), int(len(token) >= 32),
             int(share < 0.2), int(share > 0.8), int(quoted), int("." in token),
             int(any(w in text[max(0, start - CONTEXT):start].lower() for w in ANNOUNCING)))

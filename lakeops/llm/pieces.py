@@ -45,6 +45,7 @@ class Pieces(dict):
             raise ValueError("pieces that reach over spaces are not supported")
         self.words = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
         self.table = [self.shown(i) for i in every]
+        self.sizes = [len(m.id_to_piece(i)) for i in every]
         self.hasher = SpanHasher()
         names = [*self.scores]
         ends = np.cumsum([*map(len, names)])
@@ -146,8 +147,15 @@ class Pieces(dict):
         strange = (ids == -1).any(axis=1).tolist()
         for word, a, b, score, odd in zip(words, [0, *ends], ends,
                                           best[rows, sizes].tolist(), strange):
-            if not odd:
-                self[word] = score, flat[a:b]
+            self[word] = score, self.spelled(word, flat[a:b]) if odd else flat[a:b]
+
+    def spelled(self, word: str, ids: bytes) -> bytes:
+        """The ids with unknown characters (-1) replaced by their own ids."""
+        found, at = [], 0
+        for i in np.frombuffer(ids, "<i4").tolist():
+            found += self.fallback(word[at]) if i < 0 else [i]
+            at += 1 if i < 0 else self.sizes[i]
+        return np.array(found, "<i4").tobytes()
 
     def __missing__(self, word: str) -> tuple[float, bytes]:
         score, step = self.paths(word)
@@ -164,18 +172,20 @@ class Pieces(dict):
         self.learn({w for words in split for w in words if w not in self})
         return [b"".join([self[w][1] for w in words]) for words in split]
 
-    def split(self, chunk: str, entry: int) -> tuple[str, list[str], str]:
+    def split(self, chunk: str) -> tuple[str, list[str], str]:
         """The part before the chunk's first word start, its whole words, its last word."""
         cuts = [m.start() for m in regex.finditer(f"(?<=[^{MARK}]){MARK}", chunk)
                 if m.start() >= self.longest]
         if not cuts:
             return chunk, [], ""
-        return chunk[:cuts[0]], self.words.findall(chunk[cuts[0]:cuts[-1]]), chunk[cuts[-1]:]
+        words = self.words.findall(chunk[cuts[0]:cuts[-1]])
+        self.learn({w for w in words if w not in self})
+        return chunk[:cuts[0]], words, chunk[cuts[-1]:]
 
     def transfer(self, chunk: str, ahead: str) -> np.ndarray:
         """Best score from each overhang into the chunk to each overhang out of it."""
         size = self.longest
-        head, words, tail = self.split(chunk, 0)
+        head, words, tail = self.split(chunk)
         ahead = ahead[:size - 1]
         matrix = np.full((size, size), NEVER)
         for entry in range(min(size, len(head) + 1)):
@@ -192,7 +202,7 @@ class Pieces(dict):
     def between(self, chunk: str, ahead: str, entry: int, leave: int) -> bytes:
         """Ids of a chunk whose first ``entry`` characters belong to the piece before it and
         whose last piece reaches ``leave`` characters beyond it."""
-        head, words, tail = self.split(chunk, entry)
+        head, words, tail = self.split(chunk)
         last = tail or head
         _, step = self.paths(last, 0 if tail else entry, ahead[:self.longest - 1])
         end = np.array(self.ids(last + ahead, step, 0 if tail else entry, len(last) + leave),

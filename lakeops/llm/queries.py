@@ -16,6 +16,7 @@ from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import KINDS, personal_data
 from lakeops.llm.pieces import decode_pieces, encode_pieces
 from lakeops.llm.quality_rules import quality_rules
+from lakeops.llm.repeated_passages import remove_repeated_passages
 from lakeops.llm.token_counts import token_counts
 from lakeops.sources.tables import read_table
 
@@ -52,6 +53,13 @@ def boilerplate_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
                        sha256("kept_text").alias("kept_sha256"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once bytes of passages seen earlier are removed."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
