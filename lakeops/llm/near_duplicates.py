@@ -21,7 +21,7 @@ from lakeops.llm.quality_rules import SPACE, runs
 from lakeops.session import materialize
 
 PHRASE = 5
-SKETCHES = 12
+SKETCHES = 20
 SAMPLED = 2
 SIMILARITY = 0.8
 MEMBERS_PER_TASK = 2000
@@ -90,8 +90,7 @@ def close(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
     most = int((1 - similarity) * max(n, m) + 1e-9)
     if abs(n - m) > most:
         return False
-    shared = np.isin(one, other).sum(), np.isin(other, one).sum()
-    if max(n - shared[0], m - shared[1]) > most:
+    if max(n - np.isin(one, other).sum(), m - np.isin(other, one).sum()) > most:
         return False
     one, other = np.append(one, 1), np.append(other, 2)
     diagonals = np.arange(-most, most + 1)
@@ -138,6 +137,30 @@ def verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
                                     batch.column("centre").to_pylist())]))
 
 
+def lead(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Link every member of a bucket to all leaders it is close to.
+
+    A member that is close to none becomes a leader, so groups of alike documents, however
+    large, keep one of them in memory.
+    """
+    hasher, bucket, leaders = SpanHasher(), None, []
+    for batch in text_slices(batches, "text"):
+        every, ends = word_hashes(hasher, batch.column("text"))
+        links = []
+        for i, (member, *own_bucket) in enumerate(zip(*(
+                batch.column(c).to_pylist() for c in ("id", "number", "key")))):
+            if own_bucket != bucket:
+                bucket, leaders = own_bucket, []
+            own = every[ends[i]:ends[i + 1]]
+            near = [name for name, words in leaders if close(words, own, similarity)]
+            links += [(member, name) for name in near]
+            if not near:
+                leaders.append((member, own.copy()))
+        if links:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, batch.column("id").type) for c in zip(*links)], ["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY, sketches: int = SKETCHES,
                     sampled: int = SAMPLED, phrase: int = PHRASE) -> DataFrame:
@@ -148,8 +171,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     be distinct; repeated ids are one document, null ids are left out; other columns are
     ignored; an empty table gives no rows.
 
-    Documents that agree on a sketch are aligned with the smallest id among them. Those
-    that fail are aligned with each other in further passes, until none is left to try.
+    Documents that agree on two neighbouring sketches are aligned with the smallest id
+    among them. Those that fail are aligned with each other.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")
                         ).where("id is not null")
@@ -162,6 +185,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [order(words[a:b]) if b > a else None for a, b in zip(ends, ends[1:])]
             exact = [xxhash.xxh3_128_digest(t or b"") for t in
                      batch.column("text").cast(pa.binary()).to_pylist()]
+            # Neighbouring sketches together, so that a shared passage alone is no match.
+            found = [None if f is None else mixed(
+                f.view(np.uint64) * np.uint64(31) + np.roll(f, 1).view(np.uint64)
+            ).view(np.int64) for f in found]
             yield with_columns(batch, ["id"], exact=pa.array(exact, pa.binary()),
                                sketches=pa.array(found, pa.list_(pa.int64())))
 
@@ -178,34 +205,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     needed = buckets.select("id").distinct()
     known = materialize(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]))
 
-    links = []
-    while True:
-        pairs = buckets.where("id != centre").select("id", "centre").distinct()
-        sizes = pairs.groupBy("centre").agg(
-            (F.floor(F.count("*") / MEMBERS_PER_TASK) + 1).alias("parts"))
-        members = pairs.join(sizes, "centre").select(
-            "id", "centre", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        centres = sizes.select(F.col("centre").alias("id"), "centre", F.explode(
-            F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-        checked = materialize(
-            members.union(centres).join(known, "id").repartition("centre", "part")
-            .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
-            .select("id", "centre", "text")
-            .mapInArrow(lambda batches: verify(batches, similarity),
-                        f"id {kind}, centre {kind}, close boolean"))
-        links.append(checked.where("close").select(F.col("id").alias("a"),
-                                                   F.col("centre").alias("b")))
-        failed = buckets.join(checked.where("not close").select("id", "centre"),
-                              ["id", "centre"], "left_semi").select("id", "number", "key")
-        again = failed.groupBy("number", "key").agg(
-            F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-        buckets = materialize(failed.join(again, ["number", "key"]))
-        if buckets.isEmpty():
-            break
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    classes = components(found)
+    pairs = buckets.where("id != centre").select("id", "centre").distinct()
+    sizes = pairs.groupBy("centre").agg(
+        (F.floor(F.count("*") / MEMBERS_PER_TASK) + 1).alias("parts"))
+    members = pairs.join(sizes, "centre").select(
+        "id", "centre", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    centres = sizes.select(F.col("centre").alias("id"), "centre", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    checked = materialize(
+        members.union(centres).join(known, "id").repartition("centre", "part")
+        .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
+        .select("id", "centre", "text")
+        .mapInArrow(lambda batches: verify(batches, similarity),
+                    f"id {kind}, centre {kind}, close boolean"))
+
+    failed = buckets.join(checked.where("not close").select("id", "centre"),
+                          ["id", "centre"], "left_semi").select("id", "number", "key")
+    several = failed.groupBy("number", "key").count().where("count > 1").drop("count")
+    others = (failed.join(several, ["number", "key"]).join(known, "id")
+              .repartition("number", "key").sortWithinPartitions("number", "key", "id")
+              .select("id", "number", "key", "text")
+              .mapInArrow(lambda batches: lead(batches, similarity), f"a {kind}, b {kind}"))
+    classes = components(others.union(checked.where("close").select("id", "centre")))
     return (firsts.join(classes.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "first").alias("class_id"))
             .distinct())
