@@ -1,25 +1,28 @@
 """Token ids of texts under a lower-casing BPE vocabulary with word ends.
 
 Texts repeat their words, so ids are kept per word. New words are merged together, all
-words of a batch at once in NumPy; words with unusual characters go to the library.
+words of a batch at once in NumPy. Texts with unusual characters go to the library.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
-import regex
 import tokenizers
 
 from lakeops.llm.token_counts import byte_names
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 BLOCK = 4096
 NONE = np.iinfo(np.int64).max
-#: Characters whose lower case and composition never depend on their neighbours.
-PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]{1,60}")
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Anything but characters whose lower case and composition never depend on neighbours.
+UNUSUAL = re.compile(r"[^\n\x20-\x7eÀ-ÿ]|<\|")
+#: The vocabulary's split pattern, for lower-case texts of those characters.
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^ \na-z0-9ß-öø-ÿ]+")
 
 
 class WordIds(dict):
@@ -39,10 +42,14 @@ class WordIds(dict):
         self.merged = np.array([ids[a + b] for a, b in merges])
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
-        self.parts: dict[str, bytes] = {}
-        self.library = tokenizers.Tokenizer.from_str(vocabulary)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer.from_str(self.vocabulary)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of neighbouring symbols, NONE where they don't merge."""
@@ -51,7 +58,7 @@ class WordIds(dict):
         return np.where((self.keys[at] == keys) & (right >= 0), self.order[at], NONE)
 
     def merge(self, words: list[str]) -> None:
-        """Work out the ids of words that consist of one part each."""
+        """Work out the ids of new words."""
         words = sorted(words, key=len)
         for start in range(0, len(words), BLOCK):
             block = words[start:start + BLOCK]
@@ -68,7 +75,7 @@ class WordIds(dict):
             flat = symbols[filled].astype("<u4").tobytes()
             ends = (4 * np.cumsum(filled.sum(axis=1))).tolist()
             for word, a, b in zip(block, [0, *ends], ends):
-                self.parts[word] = flat[a:b]
+                self[word] = flat[a:b]
 
     def merge_rows(self, symbols: np.ndarray) -> None:
         """Merge each row's lowest-ranked pair, leftmost first, until none is left."""
@@ -95,23 +102,18 @@ class WordIds(dict):
             left = np.maximum(best - 1, 0)
             ranks[at, left] = self.ranks(work[at, left], work[at, left + 1])
 
-    def learn(self, words: set[str]) -> None:
-        plain = {w: PARTS.findall(w.lower()) for w in words if PLAIN.fullmatch(w)}
-        parts = self.parts
-        self.merge([*{p for found in plain.values() for p in found if p not in parts}])
-        for word, found in plain.items():
-            self[word] = b"".join([parts[p] for p in found])
-        rest = [w for w in words if w not in plain]
-        for word, encoding in zip(rest, self.library.encode_batch_fast(
-                rest, add_special_tokens=False)):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Words are what single spaces and line ends part; tokens never
-        cross them."""
+        """Ids of each text."""
         if len(self) > CACHED_WORDS:
             self.clear()
-            self.parts.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn({w for words in split for w in words if w not in self})
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        unusual = [i for i, text in enumerate(texts) if UNUSUAL.search(text)]
+        split = [PARTS.findall(text.lower()) for text in texts]
+        for i in unusual:
+            split[i] = []
+        self.merge([*set(chain.from_iterable(split)).difference(self)])
+        found = [b"".join(map(self.__getitem__, words)) for words in split]
+        if unusual:
+            for i, encoding in zip(unusual, self.library.encode_batch_fast(
+                    [texts[i] for i in unusual], add_special_tokens=False)):
+                found[i] = np.array(encoding.ids, "<u4").tobytes()
+        return found
