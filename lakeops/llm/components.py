@@ -8,8 +8,9 @@ from lakeops.session import materialize
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, class_id) for every id in ``links`` (columns a, b); the smallest id names a class.
+    """(id, class_id) of linked ids; ``links`` has the columns a and b.
 
+    The smallest id of a component names it and has no row of its own.
     Each pass hangs larger neighbours, then smaller ones, on the smallest neighbour, until
     every component is a star. Only counts reach the driver.
     """

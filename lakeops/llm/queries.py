@@ -70,14 +70,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data(read_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
 
+    def counted(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind))
+
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long")
-          .alias(f"n_{kind}") for kind in KINDS),
+        *(counted(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
 
