@@ -104,13 +104,14 @@ def features(text: str, start: int, end: int) -> tuple[int, ...]:
 
 
 def candidates(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Code-like tokens that no base span touches."""
+    """Code-like tokens of which no base span covers more than half."""
     if not DIGIT.search(text):
         return
     taken = sorted((start, end) for _, start, end in base)
     for match in CODE.finditer(text):
         start, end = match.span()
-        if end - start >= CODE_LENGTH and not any(a < end and start < b for a, b in taken):
+        if end - start >= CODE_LENGTH and not any(
+                2 * (min(b, end) - max(a, start)) > end - start for a, b in taken):
             yield start, end
 
 
