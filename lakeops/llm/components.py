@@ -16,19 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a != b").distinct())
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = (both.join(lowest, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(lowest, "a")
                  .select(F.explode(F.array(F.col("a"), F.col("b"))).alias("a"),
                          F.col("low").alias("b")).where("a != b").distinct())
         edges = materialize(small)
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
+        inner = edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi")
+        if edges.groupBy("a").count().where("count > 1").isEmpty() and inner.isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
