@@ -51,7 +51,7 @@ def ingest_settled_files(spark: SparkSession, files: DataFrame, manifest_root: s
     """
     manifest = spark.read.option("recursiveFileLookup", "true").parquet(manifest_root)
     chosen = ops.settled_files(files, manifest, as_of, settle_minutes)
-    written = write_contents(chosen.select("name", "content"), dst_root).withColumn(
+    written = write_contents(chosen.select("name", "content"), dst_root, "replace").withColumn(
         "copied_at", F.current_timestamp())
     batch = f"{manifest_root}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     written.select(*manifest.columns).write.mode("errorifexists").parquet(batch)

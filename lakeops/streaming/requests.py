@@ -15,33 +15,33 @@ from lakeops.operators import requests as req
 from lakeops.operators.merge import SnapshotTable, by_day
 from lakeops.streaming.sources import parquet_stream, run_to_end
 
-LATENESS = "72 hours"
-
 
 def request_log_stream_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              lateness: str = LATENESS, available_now: bool = True) -> DataFrame:
-    """Append each new (request_id, status) snapshot of the log to a Parquet sink once.
+                              available_now: bool = True) -> DataFrame:
+    """Add each new (request_id, status) snapshot of the log to the table at ``sink`` once.
 
-    Repeats are dropped with streaming de-duplication keyed by (request_id, status,
-    start_time); its state is kept for rows up to ``lateness`` behind the newest
-    start_time and then evicted by the watermark. The file sink and the checkpoint
-    together make a restart neither lose nor repeat rows. Returns the sink's content.
+    Each micro-batch is merged with the rows of the days it touches, so rows count however
+    late their file arrives. A replayed micro-batch is recognised by its id and skipped.
+    Returns the table's rows.
     """
-    # watermarks need an instant; the wall-clock start time is read as one for that only
-    stream = parquet_stream(spark, source).withColumn(
-        "_event_time", F.col("start_time").cast("timestamp"))
-    # rows at the watermark itself are dropped as late: a minute's margin keeps rows
-    # exactly ``lateness`` behind
-    deduped = (stream.withWatermark("_event_time", f"{lateness} 1 minute")
-               .dropDuplicates(["request_id", "status", "_event_time"])
-               .select(*req.REQUEST_COLUMNS))
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    table = SnapshotTable(spark, sink, partition=by_day("start_time"))
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(*req.REQUEST_COLUMNS)
+        if not rows.isEmpty():
+            table.merge(rows, lambda df: df.dropDuplicates(["request_id", "status"]),
+                        f"epoch-{epoch_id}")
+
+    stream = parquet_stream(spark, source)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start(sink)
+    query = writer.start()
     if available_now:
         run_to_end(query)
-    return spark.read.parquet(sink)
+    out = table.read()
+    if out is None:
+        return spark.createDataFrame([], stream.select(*req.REQUEST_COLUMNS).schema)
+    return out
 
 
 def _hour_totals(final_rows: DataFrame) -> DataFrame:
@@ -73,6 +73,8 @@ def stream_cost_per_hour(spark: SparkSession, source: str, state_root: str, tota
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col("status") != F.lit(req.RUNNING)).select("request_id", *keep)
+        if rows.isEmpty():
+            return
         tag = f"epoch-{epoch_id}"
         if states.merge(rows, lambda df: req.final_requests(df, keep), tag):
             current = states.read_latest_write()  # the days this batch touched

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeops.operators import files as ops
 from lakeops.plans import files as jobs
 from lakeops.plans import files_sql as sql
-from lakeops.sources.files import copy_tree, list_tree
+from lakeops.sources.files import copy_tree, list_tree, write_contents
 from lakeops.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
@@ -85,6 +85,16 @@ def test_ingest_twice_copies_nothing(spark, fresh_dir):
     assert second.count() == 0
 
 
+def test_changed_content_replaces_the_older_copy(spark, fresh_dir):
+    for content in (b"old", b"newer"):
+        rows = spark.createDataFrame([("a/b.txt", bytearray(content))],
+                                     "name string, content binary")
+        status = write_contents(rows, fresh_dir, "replace").first()
+        assert (status["length"], status["status"]) == (len(content), "copied")
+    with open(f"{fresh_dir}/a/b.txt", "rb") as file:
+        assert file.read() == b"newer"
+
+
 def test_recopy_list(spark, fresh_dir):
     verdicts = jobs.manifest_verification(spark, data_dir("odd"))
     jobs.write_recopy_list(verdicts, f"{fresh_dir}/recopy")

@@ -138,7 +138,8 @@ def test_rows_72_hours_late_are_kept(spark, fresh_dir):
         [row("Q3", base + dt.timedelta(hours=5) - dt.timedelta(hours=72)),
          row("Q1", base)],
         [row("Q4", base + dt.timedelta(hours=5) - dt.timedelta(hours=71, minutes=59)),
-         row("Q3", base + dt.timedelta(hours=5) - dt.timedelta(hours=72))],
+         row("Q3", base + dt.timedelta(hours=5) - dt.timedelta(hours=72)),
+         row("Q5", base - dt.timedelta(days=30))],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{fresh_dir}/b{i}")
@@ -150,5 +151,6 @@ def test_rows_72_hours_late_are_kept(spark, fresh_dir):
                                                  f"{fresh_dir}/ck")
         hourly = requests.stream_cost_per_hour(spark, landing, f"{fresh_dir}/st",
                                                f"{fresh_dir}/tot", f"{fresh_dir}/ck2")
-    assert sorted(r.request_id for r in out.collect()) == ["Q1", "Q2", "Q3", "Q4"]
-    assert sum(r.requests for r in hourly.collect()) == 4
+    assert sorted(r.request_id for r in out.collect()) == [
+        "Q1", "Q2", "Q3", "Q4", "Q5"]
+    assert sum(r.requests for r in hourly.collect()) == 5
