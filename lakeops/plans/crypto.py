@@ -19,33 +19,29 @@ def encrypt_roundtrip(records: DataFrame, key: bytes, column: str = "nome",
                       mode: str = "ECB") -> DataFrame:
     """Add ``<column>_encrypted`` (Base64 ciphertext) and ``<column>_decrypted`` (its
     decryption) to every row, keeping the input columns."""
-    k = C.checked_key(key)
-    C.hide_key(records.sparkSession, k)
-    enc = C.encrypt_to_base64(F.col(column), k, mode)
-    out = records.withColumn(f"{column}_encrypted", enc)
-    return out.withColumn(f"{column}_decrypted",
-                          C.decrypt_from_base64(F.col(f"{column}_encrypted"), k, mode))
+    keyed, (k,) = C.with_keys(records, key)
+    out = keyed.withColumn(f"{column}_encrypted", C.encrypt_to_base64(F.col(column), k, mode))
+    return out.withColumn(f"{column}_decrypted", C.decrypt_from_base64(
+        F.col(f"{column}_encrypted"), k, mode)).drop(k)
 
 
 def encrypt_column(records: DataFrame, key: bytes, column: str = "nome",
                    mode: str = "ECB") -> DataFrame:
     """The records with ``column`` replaced by ``<column>_encrypted`` in the same place."""
-    k = C.checked_key(key)
-    C.hide_key(records.sparkSession, k)
+    keyed, (k,) = C.with_keys(records, key)
     cols = [C.encrypt_to_base64(F.col(c), k, mode).alias(f"{c}_encrypted") if c == column
             else F.col(c) for c in records.columns]
-    return records.select(*cols)
+    return keyed.select(*cols)
 
 
 def decrypt_column(records: DataFrame, key: bytes, column: str = "nome",
                    mode: str = "ECB") -> DataFrame:
     """The records with ``<column>_encrypted`` replaced by the plaintext ``column``."""
-    k = C.checked_key(key)
-    C.hide_key(records.sparkSession, k)
+    keyed, (k,) = C.with_keys(records, key)
     src = f"{column}_encrypted"
     cols = [C.decrypt_from_base64(F.col(c), k, mode).alias(column) if c == src
             else F.col(c) for c in records.columns]
-    return records.select(*cols)
+    return keyed.select(*cols)
 
 
 def encrypt_column_to_table(records: DataFrame, key: bytes, target: str,
@@ -57,12 +53,25 @@ def encrypt_column_to_table(records: DataFrame, key: bytes, target: str,
     return records.sparkSession.read.parquet(target)
 
 
+def rotate_key_to_table(records: DataFrame, old_key: bytes, new_key: bytes, target: str,
+                        column: str = "nome_encrypted", mode: str = "ECB") -> DataFrame:
+    """Write a new table with ``column`` encrypted under ``new_key`` instead of ``old_key``.
+
+    Plaintext exists only inside the expression. An existing target, or a value that the
+    old key can't decrypt, fails the job; the old table is only read. Returns the new one.
+    """
+    keyed, (old, new) = C.with_keys(records, old_key, new_key)
+    write_new_table(keyed.select(*(
+        C.reencrypt(F.col(c), old, new, mode).alias(c) if c == column else F.col(c)
+        for c in records.columns)), target)
+    return records.sparkSession.read.parquet(target)
+
+
 def text_encryption_sizes(documents: DataFrame, key: bytes, mode: str = "ECB") -> DataFrame:
     """Per document: plaintext bytes, ciphertext bytes and whether the round trip holds."""
-    k = C.checked_key(key)
-    C.hide_key(documents.sparkSession, k)
+    keyed, (k,) = C.with_keys(documents, key)
     text = F.col("text")
-    return documents.select(
+    return keyed.select(
         "doc_id",
         F.octet_length(text).cast("bigint").alias("plain_bytes"),
         C.cipher_length(text, k, mode).cast("bigint").alias("cipher_bytes"),
@@ -71,18 +80,15 @@ def text_encryption_sizes(documents: DataFrame, key: bytes, mode: str = "ECB") -
 
 def personal_records_roundtrip(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
     """Encrypt and decrypt the name of every personal record."""
-    k = C.checked_key(key)
-    return encrypt_roundtrip(read_table(spark, data_dir, "personal_records"), k)
+    return encrypt_roundtrip(read_table(spark, data_dir, "personal_records"), key)
 
 
 def personal_records_encrypted(spark: SparkSession, data_dir: str, key: bytes,
                                target: str) -> DataFrame:
     """Write an encrypted copy of the personal records to ``target``."""
-    k = C.checked_key(key)
-    return encrypt_column_to_table(read_table(spark, data_dir, "personal_records"), k, target)
+    return encrypt_column_to_table(read_table(spark, data_dir, "personal_records"), key, target)
 
 
 def documents_encryption_sizes(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
     """Encrypt every document text and report sizes and round trips."""
-    k = C.checked_key(key)
-    return text_encryption_sizes(read_table(spark, data_dir, "documents"), k)
+    return text_encryption_sizes(read_table(spark, data_dir, "documents"), key)

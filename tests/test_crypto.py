@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import io
+import subprocess
+import sys
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +61,6 @@ def test_key_with_quote_and_block_edges(spark):
     for r in out:
         assert r.nome_decrypted == r.nome
         nbytes = len(r.nome.encode("utf-8"))
-        import base64
         assert len(base64.b64decode(r.nome_encrypted)) == 16 * (nbytes // 16 + 1)
         assert "\n" not in r.nome_encrypted
 
@@ -116,3 +119,35 @@ def test_document_sizes_match_reference_sql(spark):
     d = data_dir("odd")
     out = jobs.documents_encryption_sizes(spark, d, KEY)
     assert_same_rows(spark_rows(out), duck_rows(d, DOCUMENT_ENCRYPTION_SIZES))
+
+
+def test_key_not_in_event_log(fresh_dir):
+    script = f"""
+from pyspark.sql import SparkSession
+from lakeops.plans import crypto
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.dir", "file://{fresh_dir}").getOrCreate())
+rows = spark.createDataFrame([(1, "Ana")], "record_id int, nome string")
+print(crypto.encrypt_roundtrip(rows, {KEY!r}).collect())
+spark.range(3).count()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120,
+                   cwd=Path(__file__).resolve().parents[1])
+    logged = b"".join(p.read_bytes() for p in Path(fresh_dir).rglob("*") if p.is_file()).lower()
+    assert b"nome_encrypted" in logged
+    for form in (KEY, KEY.hex().encode(), base64.b64encode(KEY).lower()):
+        assert form not in logged
+
+
+def test_key_rotation(spark, fresh_dir):
+    # made-up second key
+    new = b"another 16B key!"
+    people = _people(spark, ["João", " Ana ", "", None])
+    held = jobs.encrypt_column(people, KEY)
+    out = jobs.rotate_key_to_table(held, KEY, new, f"{fresh_dir}/new")
+    assert out.columns == held.columns
+    names = [r.nome for r in jobs.decrypt_column(out, new).orderBy("record_id").collect()]
+    assert names == ["João", " Ana ", "", None]
+    with pytest.raises(Exception):
+        jobs.rotate_key_to_table(held, new, KEY, f"{fresh_dir}/wrong")
