@@ -8,13 +8,16 @@ Spark can reach.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeops.functions.timefn import utc_date
 from lakeops.operators.merge import SnapshotTable
@@ -97,10 +100,43 @@ def compaction_plan(files: DataFrame, audit: DataFrame,
                       plan("files_after").alias("files_after"))
 
 
+def vacuum_candidates(files: DataFrame, actions: DataFrame, audit: DataFrame,
+                      as_of: dt.datetime, retention: dt.timedelta) -> DataFrame:
+    """Data files that no version current within ``retention`` before ``as_of`` (UTC) uses.
+
+    The oldest version still needed is the last one committed before that period (all are
+    needed when there is none). Files changed within it may belong to an unfinished write
+    and are left out. Deleting the listed files leaves every needed version readable.
+    """
+    cutoff = F.lit((as_of - retention).replace(tzinfo=dt.timezone.utc))
+    oldest = audit.groupBy("table_path").agg(
+        F.max(F.when(F.col("committed_at") < cutoff, F.col("version"))).alias("oldest"))
+    settled = (files.where(F.col("modification_time") < cutoff)
+               .select("table_path", "file_path", "size_bytes").dropDuplicates(["file_path"])
+               .join(oldest, "table_path"))
+    added, until = F.col("action") == "add", F.col("version") <= F.col("oldest")
+    uses = actions.join(oldest, "table_path").groupBy("table_path", "file_path").agg(
+        F.max_by(F.when(until, added), F.when(until, F.col("version"))).alias("at_oldest"),
+        F.max(added & ~F.coalesce(until, F.lit(False))).alias("later"),
+        F.max(F.when(F.col("action") == "remove", F.col("version"))).alias("removed_version"))
+    used = F.coalesce("at_oldest", F.lit(False)) | F.coalesce("later", F.lit(False))
+    return (settled.join(uses, ["table_path", "file_path"], "left").where(~used)
+            .select("table_path", "file_path", "size_bytes", "removed_version"))
+
+
 # ------------------------------------------------------------------------------------
 # Folder operations (Hadoop FileSystem through the session's JVM)
 # ------------------------------------------------------------------------------------
 
+class DataFiles(NamedTuple):
+    """What a table folder holds: file count, bytes, latest change, one relative path."""
+
+    count: int
+    size: int
+    newest: int
+    sample: str | None
+
+
 class _Fs:
     def __init__(self, spark: SparkSession, path: str) -> None:
         jvm = spark.sparkContext._jvm
@@ -110,16 +146,19 @@ class _Fs:
     def children(self, path: str) -> list:
         return list(self.fs.listStatus(self.Path(path)))
 
-    def data_files(self, path: str) -> list[str]:
-        """Visible data files below ``path`` (names starting with _ or . are skipped)."""
-        out = []
+    def data_files(self, path: str) -> DataFiles:
+        """Sums over the visible data files below ``path`` (names starting with _ or . are
+        skipped)."""
+        count, size, newest, sample = 0, 0, 0, None
         root = self.qualified(path)
         it = self.fs.listFiles(self.Path(root), True)
         while it.hasNext():
-            full = str(it.next().getPath().toString())
-            if not any(part.startswith(("_", ".")) for part in _relative(full, root).split("/")):
-                out.append(full)
-        return sorted(out)
+            status = it.next()
+            inner = _relative(str(status.getPath().toString()), root)
+            if not any(part.startswith(("_", ".")) for part in inner.split("/")):
+                count, size = count + 1, size + status.getLen()
+                newest, sample = max(newest, status.getModificationTime()), inner
+        return DataFiles(count, size, newest, sample)
 
     def exists(self, path: str) -> bool:
         return self.fs.exists(self.Path(path))
@@ -141,46 +180,59 @@ def _relative(path: str, root: str) -> str:
     return path[len(root):].lstrip("/")
 
 
-def _partition_columns(files: list[str], root: str) -> list[str]:
-    """Names of the ``column=value`` folders between ``root`` and its data files."""
-    folders = _relative(files[0], root).split("/")[:-1] if files else []
-    return [seg.split("=", 1)[0] for seg in folders if "=" in seg]
+def _partition_columns(file: str) -> list[str]:
+    """Names of the ``column=value`` folders above a data file."""
+    return [seg.split("=", 1)[0] for seg in file.split("/")[:-1] if "=" in seg]
+
+
+def _read_whole(spark: SparkSession, root: str, part_cols: list[str]) -> DataFrame:
+    """All rows with the columns of all files; partition values stay the text they are in
+    the folder names, so ``code=007`` keeps its zeros."""
+    merged = spark.read.option("mergeSchema", "true").parquet(root).schema
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.StringType()) if f.name in part_cols else f
+        for f in merged])).parquet(root)
 
 
 def compact_table(spark: SparkSession, path: str,
                   target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> tuple[int, int]:
-    """Rewrite a Parquet table folder into about ceil(bytes / target) files per the same
-    partition columns. Returns (files before, files after).
-
-    The new files are written completely to a hidden staging folder next to the table
-    while the old ones are still being read. Then two folder renames swap them: the old
-    folder becomes a hidden ``_replaced-<table>-<stamp>`` sibling and the staging folder
-    takes the table's place. Nothing is deleted; the replaced files stay until someone
-    removes them. A folder holding a transaction log (``_delta_log``) is refused, since
-    reading it as plain Parquet would bring back removed rows.
+    """Rewrite a Parquet table folder into about ceil(bytes / target) files, at least one
+    for each partition folder. Returns (files before, files after).
+
+    Rows are dealt in equal ranges of the partition columns, so a large partition is written
+    by several tasks and small ones share a task. The new files are written completely to a
+    hidden staging folder next to the table while the old ones are still being read. Then
+    two folder renames swap them: the old folder becomes a hidden
+    ``_replaced-<table>-<stamp>`` sibling and the staging folder takes the table's place.
+    Nothing is deleted; the replaced files stay until someone removes them. A table that
+    changed meanwhile is left alone and reported as an error. A folder holding a transaction
+    log (``_delta_log``) is refused, since reading it as plain Parquet would bring back
+    removed rows.
     """
     fs = _Fs(spark, path)
     root = fs.qualified(path)
     if fs.exists(f"{root}/_delta_log"):
         raise ValueError(f"{path} is a transaction-log table; compact it with its own engine")
     before = fs.data_files(root)
-    if not before:
+    if before.sample is None:
         raise ValueError(f"{path} holds no data files")
-    df = spark.read.parquet(root)
-    part_cols = _partition_columns(before, root)
-    total = (df.select(F.col("_metadata.file_path").alias("f"),
-                       F.col("_metadata.file_size").alias("s"))
-             .groupBy("f").agg(F.max("s").alias("s")).agg(F.sum("s")).first()[0]) or 0
-    n_out = max(1, min(len(before), math.ceil(total / target_bytes)))
+    part_cols = _partition_columns(before.sample)
+    df = _read_whole(spark, root, part_cols)
+    n_out = max(1, min(before.count, math.ceil(before.size / target_bytes)))
     parent, _, name = root.rpartition("/")
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     staging = f"{parent}/_compacting-{name}-{stamp}"
-    shuffled = df.repartition(n_out, *part_cols) if part_cols else df.repartition(n_out)
-    writer = shuffled.write.partitionBy(*part_cols) if part_cols else shuffled.write
-    writer.mode("errorifexists").parquet(staging)
+    if part_cols:
+        spread = df.withColumn("_spread", F.rand(7)).repartitionByRange(
+            n_out, *part_cols, "_spread").drop("_spread")
+        spread.write.partitionBy(*part_cols).mode("errorifexists").parquet(staging)
+    else:
+        df.repartition(n_out).write.mode("errorifexists").parquet(staging)
+    if fs.data_files(root) != before:
+        raise RuntimeError(f"{path} changed while it was compacted; nothing was replaced")
     fs.move(root, f"{parent}/_replaced-{name}-{stamp}")
     fs.move(staging, root)
-    return len(before), len(fs.data_files(root))
+    return before.count, fs.data_files(root).count
 
 
 def list_children(spark: SparkSession, root: str) -> list[tuple[str, str]]:
@@ -211,7 +263,7 @@ def compact_all_tables(spark: SparkSession, root: str,
         except Exception as exc:  # each table's failure is reported, not raised
             before = None
             try:
-                before = len(_Fs(spark, path).data_files(path))
+                before = _Fs(spark, path).data_files(path).count
             except Exception:
                 before = None
             message = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
@@ -256,3 +308,24 @@ class VersionedTable(SnapshotTable):
         is rejected before anything is written."""
         snapshot = self.read_version(n)
         return self.commit(snapshot, "RESTORE", n)
+
+    def restore_preview(self, n: int, key: str) -> DataFrame:
+        """What restoring version ``n`` would do to each row, by its unique ``key``: 'added',
+        'removed' or 'changed' with the names of the differing columns. Writes nothing."""
+        older, current = self.read_version(n), self.read()
+        both = (older.select(key, F.struct(*older.columns).alias("old"))
+                .join(current.select(key, F.struct(*current.columns).alias("new")), key, "full"))
+        names = older.columns + [c for c in current.columns if c not in older.columns]
+
+        def value(side: str, columns: list[str], name: str):
+            return F.col(side)[name] if name in columns else F.lit(None)
+
+        differing = F.array_compact(F.array(*(
+            F.when(~value("old", older.columns, c).eqNullSafe(value("new", current.columns, c)),
+                   F.lit(c)) for c in names)))
+        change = (F.when(F.col("new").isNull(), "added").when(F.col("old").isNull(), "removed")
+                  .when(F.size("changed_columns") > 0, "changed"))
+        return (both.withColumn("changed_columns", differing).withColumn("change", change)
+                .where("change is not null")
+                .select(key, "change", F.when(F.col("change") == "changed",
+                                              F.col("changed_columns")).alias("changed_columns")))

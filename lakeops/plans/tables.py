@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators import shares, upkeep
@@ -26,6 +28,16 @@ def current_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.current_table_versions(read_table(spark, data_dir, "table_audit"))
 
 
+def table_vacuum_candidates(spark: SparkSession, data_dir: str,
+                            as_of: dt.datetime = dt.datetime(2026, 4, 1),
+                            retention: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Data files that can be deleted without losing a version of the retention period."""
+    return upkeep.vacuum_candidates(
+        read_table(spark, data_dir, "table_files"),
+        read_table(spark, data_dir, "table_file_actions"),
+        read_table(spark, data_dir, "table_audit"), as_of, retention)
+
+
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows and files written per table, with running totals."""
     return upkeep.table_growth(read_table(spark, data_dir, "table_audit"))

@@ -70,3 +70,24 @@ SELECT lower(concat_ws('.', share, schema, name)) AS ref,
        count(DISTINCT location) > 1 AS ambiguous
 FROM e GROUP BY 1
 """
+
+UNUSED_FILES_AFTER_30_DAYS = """
+WITH needed AS (
+  SELECT table_path, coalesce(max(version) FILTER (
+           WHERE committed_at < TIMESTAMPTZ '2026-03-02 00:00:00+00'), -1) AS oldest
+  FROM table_audit GROUP BY table_path),
+versions AS (
+  SELECT table_path, oldest AS version FROM needed
+  UNION SELECT a.table_path, a.version FROM table_file_actions a
+  JOIN needed n ON n.table_path = a.table_path AND a.version > n.oldest),
+used AS (
+  SELECT v.table_path, v.version, a.file_path FROM versions v
+  JOIN table_file_actions a ON a.table_path = v.table_path AND a.version <= v.version
+  GROUP BY ALL HAVING arg_max(a.action, a.version) = 'add')
+SELECT DISTINCT f.table_path, f.file_path, f.size_bytes,
+  (SELECT max(a.version) FROM table_file_actions a
+   WHERE a.file_path = f.file_path AND a.action = 'remove') AS removed_version
+FROM table_files f JOIN needed n ON n.table_path = f.table_path
+WHERE f.modification_time < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+  AND f.file_path NOT IN (SELECT file_path FROM used)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tests.conftest import data_dir
 CASES = [
     (jobs.table_history, sql.TABLE_COMMIT_HISTORY),
     (jobs.current_table_versions, sql.CURRENT_VERSION_PER_TABLE),
+    (jobs.table_vacuum_candidates, sql.UNUSED_FILES_AFTER_30_DAYS),
     (jobs.table_growth, sql.DAILY_TABLE_GROWTH),
     (jobs.compaction_plan, sql.COMPACTION_PLAN_1GIB),
     (jobs.list_shared_tables, sql.SHARED_TABLE_NAMES),
@@ -94,3 +97,29 @@ def test_scan_shared_table(spark, fresh_dir):
     for bad in ("geo.ref.missing", "geo.ref.dup", "nation"):
         with pytest.raises(LookupError):
             shares.scan_shared_table(spark, catalog, bad)
+
+
+def test_compaction_keeps_columns_and_partition_text(spark, fresh_dir):
+    path = f"{fresh_dir}/t"
+    spark.range(2000).selectExpr("id", "'007' AS code").repartition(4).write.partitionBy(
+        "code").parquet(path)
+    spark.range(5).selectExpr("id", "id * 2 AS doubled", "'12' AS code").write.partitionBy(
+        "code").mode("append").parquet(path)
+    size = sum(f.stat().st_size for f in Path(path, "code=007").glob("*.parquet"))
+    upkeep.compact_table(spark, path, target_bytes=size // 2)
+    assert {p.name for p in Path(path).glob("code=*")} == {"code=007", "code=12"}
+    assert len(list(Path(path, "code=007").glob("*.parquet"))) > 1
+    back = spark.read.option("mergeSchema", "true").parquet(path)
+    assert back.count() == 2005 and back.agg(F.sum("doubled")).first()[0] == 20
+
+
+def test_restore_preview(spark, fresh_dir):
+    table = upkeep.VersionedTable(spark, f"{fresh_dir}/v")
+    table.commit(spark.createDataFrame([(1, "a", None), (2, "b", 1), (3, "c", None)],
+                                       "k int, name string, n int"), "WRITE")
+    table.commit(spark.createDataFrame([(1, "a", None), (2, "B", None), (4, "d", 1)],
+                                       "k int, name string, n int"), "WRITE")
+    got = sorted(tuple(r) for r in table.restore_preview(0, "k").collect())
+    assert got == [(2, "changed", ["name", "n"]), (3, "added", None), (4, "removed", None)]
+    with pytest.raises(ValueError):
+        table.restore_preview(5, "k")
