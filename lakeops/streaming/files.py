@@ -18,18 +18,19 @@ from lakeops.streaming.sources import run_to_end
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def finished_folders(spark: SparkSession, manifest_root: str) -> list[str]:
+    """The manifest's folders whose write came to its end; a crash leaves others behind."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{manifest_root}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(mark.getPath().getParent().toString()) for mark in fs.globStatus(pattern) or []]
 
 
 def read_manifest(spark: SparkSession, manifest_root: str) -> DataFrame:
     """Every manifest row written so far (all runs and micro-batches)."""
-    if not _fs_exists(spark, manifest_root):
+    folders = finished_folders(spark, manifest_root)
+    if not folders:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return (spark.read.option("recursiveFileLookup", "true").parquet(manifest_root)
-            .select("name", "length", "md5", "status"))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(*folders)
 
 
 def sweep_missed_files(spark: SparkSession, src_root: str, dst_root: str,
@@ -37,7 +38,7 @@ def sweep_missed_files(spark: SparkSession, src_root: str, dst_root: str,
     """Copy files of the tree that the manifest does not name yet; append their rows."""
     known = read_manifest(spark, manifest_root).select("name")
     missed = list_tree(spark, src_root).select("name").join(known, "name", "left_anti")
-    rows = copy_tree(spark, src_root, dst_root, names=missed)
+    rows = copy_tree(spark, src_root, dst_root, "replace", missed)
     target = f"{manifest_root}/sweep-{uuid.uuid4().hex}"
     rows.write.parquet(target)
     return spark.read.parquet(target).count()
@@ -49,8 +50,9 @@ def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest
     status) in a manifest folder; then sweep up files the stream source skips.
 
     Each micro-batch copies its new files (streamed in chunks, not held as rows) and then
-    writes their manifest rows to ``<manifest_root>/batch-<id>``; a replayed micro-batch
-    finds that folder and does nothing. Returns the whole manifest.
+    writes their manifest rows to a folder ``<manifest_root>/batch-<id>-<attempt>``. After a
+    crash the micro-batch is replayed: it does nothing if that folder was finished, and
+    copies its files anew if not. Returns the whole manifest.
     """
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
@@ -58,15 +60,16 @@ def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest
               .load(src_root))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{manifest_root}/batch-{epoch_id}"
-        if _fs_exists(spark, target):
+        done = (folder.rpartition("/")[2] for folder in finished_folders(spark, manifest_root))
+        if any(name.startswith(f"batch-{epoch_id}-") for name in done):
             return
         # only paths travel through the stream (the file source skips reading bytes it is
         # not asked for); each file is then copied and hashed in chunks by the copier
         named = batch.select(relative_name("path", src_root).alias("name"))
         known = read_manifest(spark, manifest_root).select("name")
         todo = named.join(known, "name", "left_anti")
-        copy_tree(spark, src_root, dst_root, names=todo).write.parquet(target)
+        copy_tree(spark, src_root, dst_root, "replace", todo).write.parquet(
+            f"{manifest_root}/batch-{epoch_id}-{uuid.uuid4().hex}")
 
     writer = (stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeops.plans import streams as jobs
 from lakeops.plans import streams_sql as sql
+from lakeops.sources.files import copy_tree
 from lakeops.sources.tables import read_table
 from lakeops.streaming import events, requests, runs
 from lakeops.streaming.files import stream_new_files
@@ -154,3 +155,44 @@ def test_rows_72_hours_late_are_kept(spark, fresh_dir):
     assert sorted(r.request_id for r in out.collect()) == [
         "Q1", "Q2", "Q3", "Q4", "Q5"]
     assert sum(r.requests for r in hourly.collect()) == 5
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_file_stream_restarts_after_a_crash(spark, fresh_dir, monkeypatch, lost):
+    from lakeops.streaming import files as stream
+
+    src, man = f"{fresh_dir}/src", f"{fresh_dir}/m"
+    os.makedirs(src)
+
+    def run():
+        return stream_new_files(spark, src, f"{fresh_dir}/dst", man, f"{fresh_dir}/ck")
+
+    for batch in range(lost + 1):
+        with open(f"{src}/{batch}.txt", "wb") as f:
+            f.write(b"made-up file")
+        if batch < lost:
+            run()
+
+    def copy_and_crash(*args):
+        # the files arrive, then the write of the manifest breaks off
+        copy_tree(*args).write.parquet(f"{man}/batch-{lost}-broken")
+        os.remove(f"{man}/batch-{lost}-broken/_SUCCESS")
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "copy_tree", copy_and_crash)
+        with pytest.raises(Exception):
+            run()
+    assert sorted((r.name, r.status) for r in run().collect()) == [
+        (f"{i}.txt", "copied") for i in range(lost + 1)]
+
+
+def test_arrivals_count_however_late(spark, fresh_dir):
+    landing = f"{fresh_dir}/landing"
+    for day in ("2026-03-20", "2026-01-01", "2026-03-20"):
+        spark.sql(f"""SELECT uuid() AS event_id, timestamp'{day} 10:30:00' AS event_time,
+            'Created' AS change_type, 'landing/a/{day}.txt' AS path,
+            CAST(NULL AS string) AS old_path""").write.mode("append").parquet(landing)
+        out = events.stream_arrivals_per_hour(spark, landing, f"{fresh_dir}/t", f"{fresh_dir}/ck")
+    assert sorted((str(r.window_start), r.created_paths) for r in out.collect()) == [
+        ("2026-01-01 10:00:00", 1), ("2026-03-20 10:00:00", 1)]
