@@ -326,6 +326,20 @@ def _period_us() -> Column:
     return minutes * F.col("interval") * F.lit(60_000_000)
 
 
+def _monthly_firings(monthly: DataFrame, s_us: int, e_us: int) -> DataFrame:
+    """Each firing of monthly schedules in [s_us, e_us), at ``at`` (UTC microseconds)."""
+    day_us = 86_400_000_000
+    start_day = F.floor(F.col("start_us") / day_us)
+    start_date = F.date_from_unix_date(start_day.cast("int"))
+    n_months = F.ceil(F.months_between(F.date_from_unix_date(F.lit(e_us // day_us).cast("int")),
+                                       start_date)).cast("int") + 1
+    ks = monthly.select("*", F.explode(F.sequence(F.lit(0), F.greatest(n_months, F.lit(0)),
+                                                  F.col("interval").cast("int"))).alias("k"))
+    fire_day = F.unix_date(F.add_months(start_date, F.col("k"))).cast("bigint")
+    at = fire_day * day_us + F.col("start_us") - start_day * day_us
+    return ks.withColumn("at", at).where((F.col("at") >= s_us) & (F.col("at") < e_us))
+
+
 def trigger_schedule_expansion(raw: DataFrame,
                                start: dt.datetime = dt.datetime(2026, 1, 1),
                                end: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
@@ -354,20 +368,9 @@ def trigger_schedule_expansion(raw: DataFrame,
         (k_hi - k_lo + 1).cast("bigint").alias("firings"))
 
     monthly = sched.where(F.col("frequency") == "Month")
-    start_day = F.floor(F.col("start_us") / day_us)
-    tod = F.col("start_us") - start_day * day_us
-    start_date = F.date_from_unix_date(start_day.cast("int"))
-    n_months = F.ceil(F.months_between(F.date_from_unix_date(F.lit(e_us // day_us).cast("int")),
-                                       start_date)).cast("int") + 1
-    ks = monthly.select("*", F.explode(F.sequence(F.lit(0), F.greatest(n_months, F.lit(0)),
-                                                  F.col("interval").cast("int"))).alias("k"))
-    fire_day = F.unix_date(F.add_months(start_date, F.col("k"))).cast("bigint")
-    at = fire_day * day_us + tod
-    month_rows = (ks.withColumn("at", at)
-                  .where((F.col("at") >= s_us) & (F.col("at") < e_us))
-                  .select("workspace", "trigger", "pipelines",
-                          F.floor(F.col("at") / day_us).cast("bigint").alias("d"),
-                          F.lit(1).cast("bigint").alias("firings")))
+    month_rows = _monthly_firings(monthly, s_us, e_us).select(
+        "workspace", "trigger", "pipelines", F.floor(F.col("at") / day_us).cast("bigint").alias("d"),
+        F.lit(1).cast("bigint").alias("firings"))
     monthly_days = month_rows.groupBy("workspace", "trigger", "pipelines", "d").agg(
         F.sum("firings").alias("firings"))
     return (counted.unionByName(monthly_days)
@@ -379,19 +382,20 @@ def trigger_schedule_expansion(raw: DataFrame,
 def missed_scheduled_runs(raw: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1),
                           end: dt.datetime = dt.datetime(2026, 4, 1),
                           tolerance_minutes: int = 15) -> DataFrame:
-    """Scheduled firings of fixed-period triggers with no run of a target pipeline that
-    the trigger started within ``tolerance_minutes`` of the firing.
+    """Scheduled firings with no run of a target pipeline that the trigger started within
+    ``tolerance_minutes`` of the firing.
 
-    Each run started by a schedule trigger is assigned to the latest firing at or before
-    its start (an equi-join key ``k``), so matching needs no range join.
+    Each run started by a fixed-period trigger is assigned to the latest firing at or before
+    its start (an equi-join key ``k``); monthly firings meet the runs of their day. So
+    matching needs no range join.
     """
     s_us, e_us = _utc_micros(start), _utc_micros(end)
     tol = tolerance_minutes * 60_000_000
-    sched = materialize(started_schedules(raw).withColumn("period", _period_us())
-                        .where(F.col("period").isNotNull())
-                        .select("workspace", "trigger", "start_us", "period",
-                                F.explode("pipelines").alias("pipeline")))
-    sched = (sched.withColumn("_s", F.greatest(F.lit(s_us) - F.col("start_us"), F.lit(0)))
+    every = materialize(started_schedules(raw).withColumn("period", _period_us())
+                        .select("workspace", "trigger", "start_us", "period", "frequency",
+                                "interval", F.explode("pipelines").alias("pipeline")))
+    sched = (every.where(F.col("period").isNotNull())
+             .withColumn("_s", F.greatest(F.lit(s_us) - F.col("start_us"), F.lit(0)))
              .withColumn("_e", F.lit(e_us) - F.col("start_us")))
     k0 = F.expr("(_s + period - 1) div period")
     k1 = F.expr("(_e + period - 1) div period") - 1
@@ -409,10 +413,21 @@ def missed_scheduled_runs(raw: DataFrame, start: dt.datetime = dt.datetime(2026,
               .withColumn("k", F.expr("(run_us - start_us) div period"))
               .where(F.col("run_us") - F.col("start_us") - F.col("k") * F.col("period") <= tol)
               .select("workspace", "trigger", "pipeline", "k").distinct())
-    missed = firings.join(served, ["workspace", "trigger", "pipeline", "k"], "left_anti")
-    return missed.select(
+    missed = firings.join(served, ["workspace", "trigger", "pipeline", "k"], "left_anti").select(
         "workspace", "trigger", "pipeline",
-        F.timestamp_micros(F.col("start_us") + F.col("k") * F.col("period")).alias("scheduled_at"))
+        (F.col("start_us") + F.col("k") * F.col("period")).alias("at"))
+
+    target, day_us = ["workspace", "trigger", "pipeline"], 86_400_000_000
+    monthly = _monthly_firings(every.where(F.col("frequency") == "Month"), s_us, e_us).select(
+        *target, "at")
+    days = F.array_distinct(F.array(F.floor(F.col("at") / day_us),
+                                    F.floor((F.col("at") + tol) / day_us)))
+    met = (monthly.withColumn("day", F.explode(days))
+           .join(runs.withColumn("day", F.floor(F.col("run_us") / day_us)), [*target, "day"])
+           .where((F.col("run_us") - F.col("at")).between(0, tol))
+           .select(*target, "at").distinct())
+    return (missed.unionByName(monthly.join(met, [*target, "at"], "left_anti"))
+            .select(*target, F.timestamp_micros("at").alias("scheduled_at")))
 
 
 # ------------------------------------------------------------------------------------

@@ -319,19 +319,23 @@ def elapsed_vs_data_fit(history: DataFrame, min_rows: int = 30) -> DataFrame:
 
 def cost_forecast_by_login(history: DataFrame, horizon_weeks: int = 4,
                            min_weeks: int = 3) -> DataFrame:
-    """Forecast each login's weekly cost for the next ``horizon_weeks`` weeks.
+    """Forecast each login's weekly cost for the ``horizon_weeks`` weeks after the log's end.
 
-    Weekly cost per login (final states, weeks starting Monday, weeks without requests
-    count as zero between the login's first and last week) is fitted with a least-squares
-    trend line; the forecast is the line's value at each future week, floored at zero.
-    Logins with fewer than ``min_weeks`` weeks get their mean weekly cost.
+    The week of the latest request is incomplete and takes no part. Weekly cost per login
+    (final states, weeks starting Monday) from its first week to the log's last complete one,
+    zero in quiet weeks, is fitted with a least-squares trend line; the forecast is the
+    line's value at each future week, floored at zero. Logins with fewer than ``min_weeks``
+    weeks get their mean weekly cost; those first seen in the incomplete week get no row.
     """
     final = final_requests(history, ["login_name", "start_time", "data_processed_mb"])
     weekly = (final
               .groupBy(normalized_login().alias("login"),
                        monday_of_week("start_time").alias("week"))
               .agg(pricing.total_cost("data_processed_mb").cast("double").alias("cost")))
-    span = weekly.groupBy("login").agg(F.min("week").alias("w0"), F.max("week").alias("w1"))
+    # one row: the last complete week of the whole log
+    last = weekly.agg(F.date_sub(F.max("week"), 7).alias("w1"))
+    span = (weekly.groupBy("login").agg(F.min("week").alias("w0"))
+            .crossJoin(F.broadcast(last)).where("w0 <= w1"))
     grid = span.select("login", "w0", F.explode(
         F.sequence("w0", "w1", F.expr("INTERVAL 7 DAYS"))).alias("week"))
     series = (grid.join(weekly, ["login", "week"], "left")
@@ -347,10 +351,10 @@ def cost_forecast_by_login(history: DataFrame, horizon_weeks: int = 4,
     fit = fit.withColumn("slope", slope).withColumn(
         "intercept", F.col("mc") - F.col("slope") * F.col("mt"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("h"))
-    value = F.col("intercept") + F.col("slope") * (F.col("tmax") + F.col("h"))
+    value = F.col("intercept") + F.col("slope") * (F.col("tmax") + F.col("h") + 1)
     return ahead.select(
         "login",
-        F.date_add("last_week", F.col("h") * 7).alias("week"),
+        F.date_add("last_week", (F.col("h") + 1) * 7).alias("week"),
         F.col("h").cast("int").alias("weeks_ahead"),
         F.greatest(value, F.lit(0.0)).alias("forecast_cost_usd"),
         F.col("weeks").cast("bigint").alias("history_weeks"),

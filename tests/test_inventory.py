@@ -129,3 +129,20 @@ def test_page_verdicts_for_odd_bodies(spark):
     assert got == {1: ("no_value", None, False), 2: ("bad_json", None, False),
                    3: ("ok", 1, False), 4: ("bad_json", None, False),
                    5: ("http_error", None, True), 6: ("ok", 0, False)}
+
+
+def test_missed_monthly_firings(spark):
+    # made-up trigger that fires on the last minute of a day, and its only run
+    trigger = {"name": "t", "properties": {
+        "runtimeState": "Started", "pipelines": [{"pipelineReference": {"referenceName": "p"}}],
+        "typeProperties": {"recurrence": {"frequency": "Month", "interval": 1,
+                                          "startTime": "2026-01-10T23:59:00Z"}}}}
+    run = {"runId": "r", "pipelineName": "p", "status": "Succeeded",
+           "runStart": "2026-02-11T00:01:00Z", "lastUpdated": "2026-02-11T00:02:00Z",
+           "invokedBy": {"name": "t", "invokedByType": "ScheduleTrigger"}}
+    t = dt.datetime(2026, 4, 1)
+    raw = _inventory(spark, [
+        (1, "triggers", "s", "g", "w", "u1", t, 200, json.dumps({"value": [trigger]})),
+        (2, "runs", "s", "g", "w", "u2", t, 200, json.dumps({"value": [run]}))])
+    got = sorted(str(r.scheduled_at) for r in ops.missed_scheduled_runs(raw).collect())
+    assert got == ["2026-01-10 23:59:00", "2026-03-10 23:59:00"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lakeops.operators import requests as ops
 from lakeops.plans import requests as jobs
 from lakeops.plans import requests_sql as sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -154,3 +155,19 @@ def test_referenced_tables_match_brute_force(spark, folder):
                 expected[ref][1] += 10 if mb < 10 else mb
     want = [(ref, n, Decimal(b) * Decimal("0.00005")) for ref, (n, b) in expected.items()]
     assert_same_rows(spark_rows(jobs.cost_by_referenced_table(spark, d)), want)
+
+
+def test_forecast_starts_after_the_log(spark):
+    # made-up requests: "a" costs 1, 2 and 3 USD a week, "b" costs 3 USD once
+    rows = [("a", "2026-01-05", 20000), ("a", "2026-01-12", 40000), ("a", "2026-01-19", 60000),
+            ("b", "2026-01-06", 60000), ("a", "2026-01-27", 10), ("new", "2026-01-27", 10)]
+    history = spark.createDataFrame(
+        [(str(i), "Completed", *r) for i, r in enumerate(rows)],
+        "request_id string, status string, login_name string, s string, data_processed_mb bigint"
+    ).select("*", F.to_timestamp_ntz("s").alias("start_time"),
+             F.to_timestamp_ntz("s").alias("end_time"), F.lit(1000).alias("total_elapsed_time_ms"),
+             F.lit("SELECT").alias("command"), F.lit("select 1").alias("query_text"))
+    got = sorted((r.login, str(r.week), round(r.forecast_cost_usd, 6))
+                 for r in ops.cost_forecast_by_login(history, horizon_weeks=2).collect())
+    assert got == [("a", "2026-02-02", 5.0), ("a", "2026-02-09", 6.0),
+                   ("b", "2026-02-02", 0.0), ("b", "2026-02-09", 0.0)]
