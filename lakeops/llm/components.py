@@ -26,7 +26,9 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.col("a"), F.col("b"))).alias("a"),
                          F.col("low").alias("b")).where("a != b").distinct())
         edges = materialize(small)
-        inner = edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi")
-        if edges.groupBy("a").count().where("count > 1").isEmpty() and inner.isEmpty():
+        ends = (edges.select(F.col("a").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+                .union(edges.select("b", F.lit(0), F.lit(1)))
+                .groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")))
+        if ends.where("above > 1 or above > 0 and below > 0").isEmpty():
             break
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))

@@ -25,6 +25,7 @@ SKETCHES = 20
 SAMPLED = 2
 SIMILARITY = 0.8
 MEMBERS_PER_TASK = 2000
+BRIEF = 4096
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -46,7 +47,7 @@ def phrases(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def labelled(found: np.ndarray) -> np.ndarray:
-    """Tell repeated phrases apart by their occurrence number."""
+    """Tell repeated phrases apart by their occurrence number; first ones stay as they are."""
     order = np.argsort(found, kind="stable")
     ranked = found[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
@@ -54,7 +55,7 @@ def labelled(found: np.ndarray) -> np.ndarray:
         return found
     number = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
     out = np.empty_like(found)
-    out[order] = mixed(ranked + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    out[order] = ranked + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return out
 
 
@@ -84,14 +85,52 @@ class OrderMinHash:
 def close(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
     """Whether two word sequences differ by few enough edits for their longer length.
 
-    Keeps, for each diagonal of the band, how far ``edits`` edits can reach.
+    Only a band of the alignment table is worked out, as wide as those edits allow.
     """
     n, m = len(one), len(other)
     most = int((1 - similarity) * max(n, m) + 1e-9)
     if abs(n - m) > most:
         return False
-    if max(n - np.isin(one, other).sum(), m - np.isin(other, one).sum()) > most:
+    if max(n, m) - np.isin(labelled(one), labelled(other)).sum() > most:
         return False
+    in_bits = most < n and max(n, m) <= BRIEF
+    return (aligned_in_bits(one.tolist(), other.tolist(), most) if in_bits
+            else aligned_by_reach(one, other, most))
+
+
+def aligned_in_bits(one: list[int], other: list[int], most: int) -> bool:
+    """Whether at most ``most`` edits make ``one`` into ``other``; it has more words than that.
+
+    A column of the band is two integers, whose bits tell where the next row's distance is
+    one more or one less. The distance is followed down the band's lower edge to the last
+    row, then along it.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << 2 * most + 1) - 1
+    more, less, distance = full >> most << most, 0, most
+    edge = len(one) - most
+    for column, word in enumerate(other):
+        same = places.get(word, 0)
+        same = (same >> column - most if column > most else same << most - column) & full
+        level = ((same & more) + more ^ more | same | less) & full
+        right_more, right_less = less | full ^ (level | more), level & more
+        if column < edge:
+            distance += not level >> 2 * most
+        else:
+            row = 2 * most - 1 - column + edge
+            distance += (right_more >> row & 1) - (right_less >> row & 1)
+        if distance > most + len(other) - max(column + 1, edge):
+            return False
+        level >>= 1
+        more, less = right_less | full ^ (level | right_more), level & right_more
+    return distance <= most
+
+
+def aligned_by_reach(one: np.ndarray, other: np.ndarray, most: int) -> bool:
+    """The same for long texts: how far each diagonal of the band gets with so many edits."""
+    n, m = len(one), len(other)
     one, other = np.append(one, 1), np.append(other, 2)
     diagonals = np.arange(-most, most + 1)
     reach = np.full(2 * most + 3, -1)
@@ -138,10 +177,11 @@ def verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
 
 
 def lead(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Link every member of a bucket to all leaders it is close to.
+    """Link every member of a bucket to each class of leaders that it is close to.
 
-    A member that is close to none becomes a leader, so groups of alike documents, however
-    large, keep one of them in memory.
+    A member that is close to none becomes a leader, so classes of alike documents, however
+    large, keep few of them in memory. Leaders that a member connects become one class, and
+    one close leader of a class is enough.
     """
     hasher, bucket, leaders = SpanHasher(), None, []
     for batch in text_slices(batches, "text"):
@@ -151,11 +191,16 @@ def lead(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.Re
                 batch.column(c).to_pylist() for c in ("id", "number", "key")))):
             if own_bucket != bucket:
                 bucket, leaders = own_bucket, []
-            own = every[ends[i]:ends[i + 1]]
-            near = [name for name, words in leaders if close(words, own, similarity)]
+            own, near = every[ends[i]:ends[i + 1]], []
+            for name, words in leaders:
+                if name not in near and close(words, own, similarity):
+                    near.append(name)
             links += [(member, name) for name in near]
             if not near:
                 leaders.append((member, own.copy()))
+            elif len(near) > 1:
+                leaders = [(near[0] if name in near else name, words)
+                           for name, words in leaders]
         if links:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, batch.column("id").type) for c in zip(*links)], ["a", "b"])
