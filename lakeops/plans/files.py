@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators import files as ops
+from lakeops.operators.landed_rows import landed_lines
+from lakeops.session import job_folder, materialize
 from lakeops.sources.files import write_contents
+from lakeops.sources.sinks import write_new_table
 from lakeops.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 4, 1)
@@ -31,9 +34,13 @@ def folder_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing files against the copy manifest: missing, failed, skipped, stale, orphan."""
-    return ops.manifest_verification(read_table(spark, data_dir, "landing_files"),
-                                     read_table(spark, data_dir, "copy_manifest"))
+    """Landing files against the copy manifest: missing, failed, skipped, stale, orphan.
+
+    The names to copy again are saved as a table under the checkpoint folder."""
+    verdicts = materialize(ops.manifest_verification(
+        read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "copy_manifest")))
+    write_recopy_list(verdicts, job_folder(spark, "recopy_list"))
+    return verdicts
 
 
 def write_recopy_list(verdicts: DataFrame, path: str) -> None:
@@ -56,3 +63,14 @@ def ingest_settled_files(spark: SparkSession, files: DataFrame, manifest_root: s
     batch = f"{manifest_root}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     written.select(*manifest.columns).write.mode("errorifexists").parquet(batch)
     return spark.read.parquet(batch).select("name", "length", "md5", "status")
+
+
+def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of all landed text files, saved as a table; unreadable lines go to a quarantine
+    table beside it, with their path, line number and reason."""
+    folder = job_folder(spark, "landed_rows")
+    lines = materialize(landed_lines(read_table(spark, data_dir, "landing_files")))
+    write_new_table(lines.where("reason is not null").select("path", "line_no", "line", "reason"),
+                    f"{folder}/quarantine")
+    write_new_table(lines.where("reason is null").drop("line", "reason"), f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows")

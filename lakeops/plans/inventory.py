@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators import inventory as ops
 from lakeops.operators.merge import SnapshotTable, by_key_bucket, upsert_files
-from lakeops.session import job_folder
+from lakeops.session import job_folder, materialize
 from lakeops.sources import pages as P
+from lakeops.sources.sinks import write_single_csv
 from lakeops.sources.tables import read_table, table_path
 
 
@@ -17,10 +18,13 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resource_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource of every subscription and group, from all pages."""
+    """Every resource of every subscription and group, from all pages; also saved as one
+    CSV file under the checkpoint folder."""
     raw = _pages(spark, data_dir)
     ops.check_complete(raw, ["resources"])
-    return ops.resource_inventory(raw)
+    resources = materialize(ops.resource_inventory(raw))
+    write_single_csv(resources, f"{job_folder(spark, 'resource_inventory')}/resources.csv")
+    return resources
 
 
 def workflow_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +102,11 @@ def failure_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per saved directory and inventory page."""
-    return ops.validate_response_pages(read_table(spark, data_dir, "directory_pages"),
-                                       _pages(spark, data_dir))
+    """Verdict per saved directory and inventory page; pages that are not ok are saved to a
+    quarantine table under the checkpoint folder."""
+    return quarantine_response_pages(read_table(spark, data_dir, "directory_pages"),
+                                     _pages(spark, data_dir),
+                                     job_folder(spark, "page_quarantine"))
 
 
 RUN_TABLE_COLUMNS = ["workspace", "runId", "pipelineName", "status", "runStart", "runEnd",

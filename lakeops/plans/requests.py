@@ -4,7 +4,7 @@ department, ``directory_pages.parquet``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeops.operators import requests as ops
 from lakeops.operators.merge import SnapshotTable, by_day, upsert_files
@@ -52,8 +52,14 @@ def top_queries_per_login(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (request_id, status, rule) violations of the log's consistency rules."""
-    return ops.validate_request_log(_history(spark, data_dir))
+    """Distinct (request_id, status, rule) violations of the log's consistency rules.
+
+    The rows that break a rule are saved to a quarantine table under the checkpoint folder;
+    ``clean_request_log`` gives the others."""
+    quarantine = job_folder(spark, "request_log_quarantine")
+    quarantine_request_log(_history(spark, data_dir), quarantine)
+    return (spark.read.parquet(quarantine)
+            .select("request_id", "status", F.explode("rules").alias("rule")).distinct())
 
 
 def failure_rate_by_login_week(spark: SparkSession, data_dir: str) -> DataFrame:
