@@ -25,6 +25,7 @@ SKETCHES = 20
 SAMPLED = 2
 SIMILARITY = 0.8
 MEMBERS_PER_TASK = 2000
+PART_BYTES = 1 << 21
 BRIEF = 4096
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -176,31 +177,70 @@ def verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
                                     batch.column("centre").to_pylist())]))
 
 
-def lead(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Link every member of a bucket to each class of leaders that it is close to.
-
-    A member that is close to none becomes a leader, so classes of alike documents, however
-    large, keep few of them in memory. Leaders that a member connects become one class, and
-    one close leader of a class is enough.
+class Members:
+    """Documents of one part of a bucket, found by the words they hold."""
+
+    def __init__(self) -> None:
+        self.rows: list[tuple] = []
+        self.words: list[np.ndarray] = []
+        self.above: dict = {}
+        self.held = None
+
+    def add(self, row: tuple, words: np.ndarray) -> None:
+        self.rows.append(row)
+        self.words.append(words.copy())
+
+    def root(self, name):
+        while name in self.above:
+            name = self.above[name]
+        return name
+
+    def sharing(self, words: np.ndarray, similarity: float) -> np.ndarray:
+        """All members that may be close to ``words``.
+
+        A close text lacks few of the words, so it holds one of any larger number of them;
+        the rarest are looked up.
+        """
+        if self.held is None:
+            held = np.concatenate([labelled(w) for w in self.words])
+            order = np.argsort(held, kind="stable")
+            self.held = held[order]
+            self.owner = np.repeat(np.arange(len(self.words)), [*map(len, self.words)])[order]
+        found = labelled(words)
+        first, last = (np.searchsorted(self.held, found, side) for side in ("left", "right"))
+        lacking = int((1 - similarity) * len(words) + 1e-9)
+        rarest = np.argsort(last - first, kind="stable")[:lacking + 1]
+        return np.unique(np.concatenate([self.owner[first[i]:last[i]] for i in rarest]))
+
+
+def connect(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Link the classes of a bucket that hold close documents.
+
+    The members of a part come first, then every document outside the bucket's main class,
+    which is aligned with the members of other classes until one is close. Two documents
+    meet in the first bucket that they share, and two outside the main class meet once.
     """
-    hasher, bucket, leaders = SpanHasher(), None, []
+    hasher, part, members = SpanHasher(), None, Members()
     for batch in text_slices(batches, "text"):
         every, ends = word_hashes(hasher, batch.column("text"))
         links = []
-        for i, (member, *own_bucket) in enumerate(zip(*(
-                batch.column(c).to_pylist() for c in ("id", "number", "key")))):
-            if own_bucket != bucket:
-                bucket, leaders = own_bucket, []
-            own, near = every[ends[i]:ends[i + 1]], []
-            for name, words in leaders:
-                if name not in near and close(words, own, similarity):
-                    near.append(name)
-            links += [(member, name) for name in near]
-            if not near:
-                leaders.append((member, own.copy()))
-            elif len(near) > 1:
-                leaders = [(near[0] if name in near else name, words)
-                           for name, words in leaders]
+        for i, (number, key, own_part, seeks, outside, member, name, keys) in enumerate(zip(*(
+                batch.column(c).to_pylist() for c in (
+                    "number", "key", "part", "seeks", "outside", "id", "class_id", "keys")))):
+            if (number, key, own_part) != part:
+                part, members = (number, key, own_part), Members()
+            words, keys = every[ends[i]:ends[i + 1]], frozenset(keys)
+            if not seeks:
+                members.add((member, name, outside, keys), words)
+                continue
+            for at in members.sharing(words, similarity) if members.rows else ():
+                other, other_name, other_outside, other_keys = members.rows[at]
+                one, two = members.root(name), members.root(other_name)
+                if (one != two and not (other_outside and other > member)
+                        and min(keys & other_keys) == key
+                        and close(members.words[at], words, similarity)):
+                    members.above[one] = two
+                    links.append((name, other_name))
         if links:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, batch.column("id").type) for c in zip(*links)], ["a", "b"])
@@ -217,7 +257,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored; an empty table gives no rows.
 
     Documents that agree on two neighbouring sketches are aligned with the smallest id
-    among them. Those that fail are aligned with each other.
+    among them. Those that this leaves in different classes are aligned with each other,
+    so that every close pair of candidates is in one class.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")
                         ).where("id is not null")
@@ -235,20 +276,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 f.view(np.uint64) * np.uint64(31) + np.roll(f, 1).view(np.uint64)
             ).view(np.int64) for f in found]
             yield with_columns(batch, ["id"], exact=pa.array(exact, pa.binary()),
+                               size=np.diff(utf8_bytes(batch.column("text"))[1]),
                                sketches=pa.array(found, pa.list_(pa.int64())))
 
     sketched = materialize(texts.mapInArrow(
-        sketch, f"id {kind}, exact binary, sketches array<bigint>"))
+        sketch, f"id {kind}, exact binary, size bigint, sketches array<bigint>"))
     copies = sketched.groupBy("exact").agg(F.min("id").alias("first"))
     firsts = materialize(sketched.select("id", "exact").join(copies, "exact")
                          .select("id", "first"))
     keys = (sketched.join(firsts.where("id = first").select("id"), "id", "left_semi")
-            .select("id", F.posexplode("sketches").alias("number", "key")))
+            .select("id", "size", F.posexplode("sketches").alias("number", "key")))
     shared = keys.groupBy("number", "key").agg(F.min("id").alias("centre"),
                                                F.count("*").alias("n")).where("n > 1")
     buckets = materialize(keys.join(shared.drop("n"), ["number", "key"]))
-    needed = buckets.select("id").distinct()
-    known = materialize(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]))
+    needed = buckets.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    known = materialize(texts.join(needed, "id").dropDuplicates(["id"]))
 
     pairs = buckets.where("id != centre").select("id", "centre").distinct()
     sizes = pairs.groupBy("centre").agg(
@@ -258,20 +300,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     centres = sizes.select(F.col("centre").alias("id"), "centre", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     checked = materialize(
-        members.union(centres).join(known, "id").repartition("centre", "part")
+        members.union(centres).join(known.drop("keys"), "id").repartition("centre", "part")
         .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
         .select("id", "centre", "text")
         .mapInArrow(lambda batches: verify(batches, similarity),
                     f"id {kind}, centre {kind}, close boolean"))
 
-    failed = buckets.join(checked.where("not close").select("id", "centre"),
-                          ["id", "centre"], "left_semi").select("id", "number", "key")
-    several = failed.groupBy("number", "key").count().where("count > 1").drop("count")
-    others = (failed.join(several, ["number", "key"]).join(known, "id")
-              .repartition("number", "key").sortWithinPartitions("number", "key", "id")
-              .select("id", "number", "key", "text")
-              .mapInArrow(lambda batches: lead(batches, similarity), f"a {kind}, b {kind}"))
-    classes = components(others.union(checked.where("close").select("id", "centre")))
+    linked = components(checked.where("close").select(F.col("id").alias("a"),
+                                                      F.col("centre").alias("b")))
+    named = materialize(buckets.join(linked, "id", "left").select(
+        "id", "number", "key", "size", F.coalesce("class_id", "id").alias("class_id")))
+    divided = (named.groupBy("number", "key").agg(
+        F.min_by("class_id", "id").alias("main"), F.min("class_id").alias("low"),
+        F.max("class_id").alias("high"),
+        (F.floor(F.sum("size") / PART_BYTES) + 1).alias("parts"))
+        .where("low < high").drop("low", "high"))
+    spread = named.join(divided, ["number", "key"]).withColumn(
+        "outside", F.col("class_id") != F.col("main"))
+    columns = ["id", "number", "key", "class_id", "outside"]
+    seeking = spread.where("outside").select(*columns, F.lit(True).alias("seeks"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    met = (spread.select(*columns, F.lit(False).alias("seeks"),
+                         F.pmod(F.xxhash64("id"), "parts").alias("part"))
+           .union(seeking).join(known, "id").repartition("number", "key", "part")
+           .sortWithinPartitions("number", "key", "part", "seeks", "id")
+           .mapInArrow(lambda batches: connect(batches, similarity), f"a {kind}, b {kind}"))
+    joined = components(met).select(F.col("id").alias("class_id"),
+                                    F.col("class_id").alias("joined"))
+    classes = (linked.union(joined.select("class_id", "class_id")).join(joined, "class_id", "left")
+               .select("id", F.coalesce("joined", "class_id").alias("class_id")))
     return (firsts.join(classes.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "first").alias("class_id"))
             .distinct())

@@ -202,6 +202,19 @@ def test_near_duplicates_group_copies_and_edited_copies(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_follow_links_through_a_source(spark):
+    """Made-up sources in the middle of excerpts that each lack another passage."""
+    rnd, rows = random.Random(1), []
+    for group in range(12):
+        source = [f"w{rnd.randrange(50000)}" for _ in range(300)]
+        for i in range(21):
+            size = 0 if i == 10 else rnd.randrange(36, 45)
+            at = rnd.randrange(300 - size) if size else 0
+            rows.append((group * 100 + i, " ".join(source[:at] + source[at + size:]), "", 0))
+    found = dict(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert found == {i: i // 100 * 100 for i, *_ in rows}
+
+
 def test_components_name_classes_by_their_smallest_id(spark):
     links = [(5, 4), (4, 3), (3, 2), (9, 8), (2, 2), (8, 7), (5, 2)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a int, b int")).collect()))
