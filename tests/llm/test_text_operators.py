@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from lakeops.llm.chats import format_chats
 from lakeops.llm.components import components
@@ -22,9 +23,11 @@ from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import base_spans, mask_personal_data, personal_data, valid
 from lakeops.llm.pieces import (Pieces, best_boundaries, cut_chunks, decode_pieces,
                                 encode_pieces)
-from lakeops.llm.quality_rules import quality_rules
+from lakeops.llm.quality_rules import THRESHOLD, quality_rules
 from lakeops.llm.repeated_passages import remove_repeated_passages
 from lakeops.llm.token_counts import token_counts
+from lakeops.sources.tables import read_table
+from tests.conftest import data_dir
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id bigint, text string, kept string, id int"
@@ -294,3 +297,12 @@ def test_noise_scores_below_trusted_text(spark):
     kept = {r["doc_id"]: r["kept"] for r in quality_rules(
         spark.createDataFrame(rows, SCHEMA), trusted).collect()}
     assert all(kept[i] == (i < 200) for i in kept)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_junk_scores_low_in_corpora_of_any_size(spark, size):
+    docs, labels = (read_table(spark, data_dir(size), t) for t in ("documents", "labels"))
+    scores = quality_rules(docs, labels.where("quality = 1")).join(labels, "doc_id")
+    passed = dict(map(tuple, scores.groupBy("quality").agg(
+        F.avg((F.col("score") >= THRESHOLD).cast("int"))).collect()))
+    assert passed[1] > 0.95 and passed[0] < 0.05
