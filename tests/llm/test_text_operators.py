@@ -18,7 +18,7 @@ from lakeops.llm.chats import format_chats
 from lakeops.llm.components import components
 from lakeops.llm.fingerprints import GRAM, WINDOW, fingerprints
 from lakeops.llm.line_dedup import line_dedup
-from lakeops.llm.near_duplicates import close, near_duplicates
+from lakeops.llm.near_duplicates import Members, close, near_duplicates
 from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import base_spans, mask_personal_data, personal_data, valid
 from lakeops.llm.pieces import (Pieces, best_boundaries, cut_chunks, decode_pieces,
@@ -218,6 +218,15 @@ def test_near_duplicates_follow_links_through_a_source(spark):
     assert found == {i: i // 100 * 100 for i, *_ in rows}
 
 
+def test_texts_of_one_template_are_not_aligned():
+    """Made-up texts that share 70 of 100 words: none needs to be aligned with another."""
+    members, texts = Members(), [np.array([*range(70), *range(100 * i, 100 * i + 30)], np.uint64)
+                                 for i in range(1, 300)]
+    for i, words in enumerate(texts):
+        members.add((i,), words)
+    assert all(members.sharing(words, 0.8).tolist() == [i] for i, words in enumerate(texts))
+
+
 def test_components_name_classes_by_their_smallest_id(spark):
     links = [(5, 4), (4, 3), (3, 2), (9, 8), (2, 2), (8, 7), (5, 2)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a int, b int")).collect()))
