@@ -10,12 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeops.llm.chats import format_chats
+from lakeops.llm.clustering import cluster_vectors
+from lakeops.llm.lexical_search import ranked_search
 from lakeops.llm.line_dedup import line_dedup
 from lakeops.llm.near_duplicates import near_duplicates
 from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import KINDS, personal_data
 from lakeops.llm.pieces import decode_pieces, encode_pieces
 from lakeops.llm.quality_rules import quality_rules
+from lakeops.llm.quality_votes import quality_votes
 from lakeops.llm.repeated_passages import remove_repeated_passages
 from lakeops.llm.token_counts import token_counts
 from lakeops.sources.tables import read_table
@@ -97,3 +100,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether it is good enough to train on."""
     labels = read_table(spark, data_dir, "labels").where("quality = 1")
     return quality_rules(read_table(spark, data_dir, "documents"), labels)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how closely each cluster lies together."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return (quality_votes(read_table(spark, data_dir, "documents"), labels)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, data_dir, "documents"),
+                         read_table(spark, data_dir, "benchmark"))
