@@ -19,7 +19,7 @@ def departed_users(raw: DataFrame) -> DataFrame:
     latest = directory.latest_crawls(raw).join(
         directory.crawls(raw).select("tenant_id", "crawl_id", F.col("crawl_time").alias("gone_at")),
         ["tenant_id", "crawl_id"]).withColumnRenamed("crawl_id", "latest_crawl")
-    listed = (directory.users(directory.usable_pages(raw))
+    listed = (directory.users(directory.usable_pages(raw, ("id", "userPrincipalName")))
               .select("tenant_id", "crawl_id", P.field("id").alias("user_id"),
                       P.field("userPrincipalName").alias("user_principal_name"),
                       F.struct("fetched_at", "page_id", "pos").alias("seen"))

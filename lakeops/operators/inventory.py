@@ -10,6 +10,7 @@ and declared types.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,21 +50,28 @@ def parsed(raw: DataFrame) -> DataFrame:
                          object_when=F.col("listing") == "run")
 
 
-def usable(raw: DataFrame, listings: list[str]) -> DataFrame:
-    """Latest usable fetch per url of the given listings."""
+def usable(raw: DataFrame, listings: list[str],
+           fields: Sequence[str] | None = None) -> DataFrame:
+    """Latest usable fetch per url of the given listings, with all record fields or some."""
     p = parsed(raw.where(F.col("listing").isin(*listings)))
-    return P.usable_pages(p, ["url"])
+    return P.usable_pages(p, ["url"], fields)
 
 
-def check_complete(raw: DataFrame, listings: list[str]) -> None:
-    """Fail when a url of the listings has no usable fetch (an error body that was never
-    refetched) or when a page's next page was not saved."""
-    rows = raw.where(F.col("listing").isin(*listings))
-    good = usable(raw, listings)
+def check_fetched(rows: DataFrame, good: DataFrame) -> None:
+    """Fail when a url of ``rows`` is none of ``good``, the usable pages: an error body was
+    never refetched."""
     lost = rows.select("url").distinct().join(good.select("url"), "url", "left_anti")
     bad = lost.limit(1).collect()
     if bad:
         raise ListingError(f"no successful fetch of {bad[0]['url']}")
+
+
+def check_complete(raw: DataFrame, listings: list[str]) -> None:
+    """Fail when a url of the listings has no usable fetch (an error body that was never
+    refetched) or when a page's next page was not saved."""
+    rows = raw.where(F.col("listing").isin(*listings))
+    good = usable(raw, listings, ())
+    check_fetched(rows, good)
     first = F.regexp_replace("url", r"&continuationToken=[^&]*", "")
     nxt = (good.where(F.col("next_link").isNotNull())
            .select(F.when(F.col("listing") == "runs",
@@ -96,7 +104,8 @@ def _instant(text: Column) -> Column:
 def resource_inventory(raw: DataFrame, subscription: str | None = None,
                        group: str | None = None) -> DataFrame:
     """Every resource of every listed subscription and resource group (repeats kept)."""
-    pages = usable(raw, ["resources"])
+    pages = usable(raw, ["resources"],
+                   ("id", "name", "type", "location", "kind", "sku", "tags"))
     if subscription is not None:
         pages = pages.where(F.col("subscription_id") == F.lit(subscription))
     if group is not None:
@@ -112,7 +121,7 @@ def resource_inventory(raw: DataFrame, subscription: str | None = None,
 
 def workflow_inventory(raw: DataFrame, workspace: str | None = None) -> DataFrame:
     """Pipeline definitions with folder, activity count and the pipelines they call."""
-    pages = usable(raw, ["pipelines"])
+    pages = usable(raw, ["pipelines"], ("id", "name", "etag", "properties"))
     if workspace is not None:
         pages = pages.where(F.col("workspace") == F.lit(workspace))
     props = F.from_json(_f("properties"), PROPERTIES_PIPELINE)
@@ -130,7 +139,7 @@ def workflow_inventory(raw: DataFrame, workspace: str | None = None) -> DataFram
 
 def trigger_inventory(raw: DataFrame, workspace: str | None = None) -> DataFrame:
     """Triggers with state, schedule and target pipelines."""
-    pages = usable(raw, ["triggers"])
+    pages = usable(raw, ["triggers"], ("id", "name", "properties"))
     if workspace is not None:
         pages = pages.where(F.col("workspace") == F.lit(workspace))
     props = F.from_json(_f("properties"), PROPERTIES_TRIGGER)
@@ -149,10 +158,15 @@ def trigger_inventory(raw: DataFrame, workspace: str | None = None) -> DataFrame
 # Runs
 # ------------------------------------------------------------------------------------
 
-def run_records(raw: DataFrame) -> DataFrame:
-    """Every run record seen, typed, with the fetch time of its page."""
+RUN_FIELDS = ("runId", "pipelineName", "status", "message", "runStart", "runEnd",
+              "durationInMs", "invokedBy", "lastUpdated")
+
+
+def run_records(raw: DataFrame, fields: Sequence[str] = RUN_FIELDS) -> DataFrame:
+    """Every run record seen, typed, with the fetch time of its page. Fields that aren't asked
+    for are null."""
     inv = F.from_json(_f("invokedBy"), INVOKED_BY_TYPE)
-    return records(usable(raw, ["runs", "run"])).select(
+    return records(usable(raw, ["runs", "run"], fields)).select(
         "workspace", "listing", "fetched_at", "page_id", "pos",
         _f("runId").alias("runId"), _f("pipelineName").alias("pipelineName"),
         _f("status").alias("status"), _f("message").alias("message"),
@@ -195,7 +209,8 @@ def runs_latest(raw: DataFrame) -> DataFrame:
 
 def workflow_run_stats(raw: DataFrame) -> DataFrame:
     """Run counts, outcomes and durations per workspace and pipeline."""
-    latest = latest_runs(run_records(raw))
+    latest = latest_runs(run_records(raw, (
+        "runId", "pipelineName", "status", "durationInMs", "lastUpdated")))
     st = F.col("status")
     return latest.groupBy("workspace", "pipelineName").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -209,7 +224,8 @@ def workflow_run_stats(raw: DataFrame) -> DataFrame:
 
 def run_duration_percentiles_approx(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile duration of successful runs per workspace."""
-    ok = latest_runs(run_records(raw)).where(
+    ok = latest_runs(run_records(
+        raw, ("runId", "status", "durationInMs", "lastUpdated"))).where(
         (F.col("status") == "Succeeded") & F.col("durationInMs").isNotNull())
     pct = F.percentile_approx("durationInMs", [0.5, 0.95], accuracy)
     return (ok.groupBy("workspace")
@@ -233,7 +249,9 @@ def message_signature(message: Column, width: int = 60) -> Column:
 
 def failure_message_groups(raw: DataFrame) -> DataFrame:
     """Failed runs grouped by masked error message."""
-    failed = latest_runs(run_records(raw)).where(F.col("status") == "Failed")
+    failed = latest_runs(run_records(
+        raw, ("runId", "pipelineName", "status", "message", "lastUpdated"))).where(
+        F.col("status") == "Failed")
     return (failed.groupBy(message_signature(F.col("message")).alias("signature"))
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_distinct("workspace", "pipelineName").alias("pipelines"),
@@ -291,7 +309,7 @@ def workflow_call_closure(raw: DataFrame) -> DataFrame:
 def latest_triggers(raw: DataFrame) -> DataFrame:
     """One definition per (workspace, trigger name): the later-fetched one."""
     props = F.from_json(_f("properties"), PROPERTIES_TRIGGER)
-    recs = records(usable(raw, ["triggers"])).select(
+    recs = records(usable(raw, ["triggers"], ("name", "properties"))).select(
         "workspace", "fetched_at", "page_id", "pos", _f("name").alias("trigger"),
         props.alias("props"))
     return P.latest_per_key(recs.where(F.col("trigger").isNotNull()),
@@ -402,7 +420,8 @@ def missed_scheduled_runs(raw: DataFrame, start: dt.datetime = dt.datetime(2026,
     firings = (sched.where(F.col("_e") > 0)
                .select("workspace", "trigger", "pipeline", "start_us", "period",
                        F.explode(F.sequence(k0, k1)).alias("k")))
-    runs = (latest_runs(run_records(raw))
+    runs = (latest_runs(run_records(
+        raw, ("runId", "pipelineName", "runStart", "invokedBy", "lastUpdated")))
             .where(F.col("invokedBy_invokedByType") == "ScheduleTrigger")
             .select("workspace", F.col("invokedBy_name").alias("trigger"),
                     F.col("pipelineName").alias("pipeline"),
@@ -436,7 +455,7 @@ def missed_scheduled_runs(raw: DataFrame, start: dt.datetime = dt.datetime(2026,
 
 def latest_resources(raw: DataFrame) -> DataFrame:
     """One record per resource id: the later-fetched one."""
-    recs = records(usable(raw, ["resources"])).select(
+    recs = records(usable(raw, ["resources"], ("id", "type", "tags"))).select(
         "subscription_id", "resource_group", "fetched_at", "page_id", "pos",
         _f("id").alias("id"), _f("type").alias("type"),
         F.map_contains_key("rec", "tags").alias("has_tags_key"),
@@ -474,10 +493,10 @@ def untagged_resources(raw: DataFrame) -> DataFrame:
 def stale_workflows(raw: DataFrame, as_of: dt.datetime = dt.datetime(2026, 4, 1),
                     days: int = 30) -> DataFrame:
     """Pipelines with no run started in the ``days`` before ``as_of``."""
-    defs = (records(usable(raw, ["pipelines"]))
+    defs = (records(usable(raw, ["pipelines"], ("name",)))
             .select("workspace", _f("name").alias("pipeline"))
             .where(F.col("pipeline").isNotNull()).distinct())
-    last = (run_records(raw).groupBy("workspace", F.col("pipelineName").alias("pipeline"))
+    last = (run_records(raw, ("pipelineName", "runStart")).groupBy("workspace", F.col("pipelineName").alias("pipeline"))
             .agg(F.max("runStart").alias("last_run_start")))
     cutoff = _utc_micros(as_of) - days * 86_400_000_000
     return (defs.join(last, ["workspace", "pipeline"], "left")
@@ -492,7 +511,8 @@ def workspace_activity_summary(raw: DataFrame) -> DataFrame:
     The pages are parsed once; the counts are one conditional aggregation and the
     failed runs come from the same parsed records.
     """
-    good = P.usable_pages(parsed(raw), ["url"])
+    good = P.usable_pages(parsed(raw), ["url"],
+                          ("name", "properties", "runId", "status", "lastUpdated"))
     state = F.from_json(_f("properties"), "struct<runtimeState:string>")["runtimeState"]
     recs = materialize(records(good).select(
         "workspace", "listing", "fetched_at", "page_id", "pos",
@@ -531,11 +551,12 @@ def _verdicts(p: DataFrame, source: str, same_page: list[str]) -> DataFrame:
                .otherwise("ok"))
     nrec = (F.when(F.col("has_value"), F.size("records"))
             .when(bare_run_ok & F.col("parses"), F.lit(1)))
-    w = Window.partitionBy(*same_page)
-    later = F.max("fetched_at").over(w) > F.col("fetched_at")
-    return (p.select(F.lit(source).alias("source"), "page_id", verdict.alias("verdict"),
-                     F.when(verdict == "ok", nrec).cast("int").alias("records"),
-                     later.alias("superseded"))
+    judged = p.select(*same_page, "page_id", "fetched_at", verdict.alias("verdict"),
+                      F.when(verdict == "ok", nrec).cast("int").alias("records"))
+    newest = judged.groupBy(*same_page).agg(F.max("fetched_at").alias("newest"))
+    return (judged.join(newest, same_page)
+            .select(F.lit(source).alias("source"), "page_id", "verdict", "records",
+                    (F.col("newest") > F.col("fetched_at")).alias("superseded"))
             .distinct())
 
 

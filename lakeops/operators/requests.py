@@ -174,9 +174,9 @@ def hourly_load_profile(history: DataFrame) -> DataFrame:
 
 def query_fingerprint_costs(history: DataFrame) -> DataFrame:
     """Count, elapsed time and cost per literal-free SQL shape."""
-    final = final_requests(history, ["query_text", "total_elapsed_time_ms", "data_processed_mb"])
-    return (final
-            .groupBy(sqltext.fingerprint("query_text").alias("fingerprint"))
+    shaped = history.withColumn("fingerprint", sqltext.fingerprint("query_text"))
+    final = final_requests(shaped, ["fingerprint", "total_elapsed_time_ms", "data_processed_mb"])
+    return (final.groupBy("fingerprint")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("total_elapsed_time_ms"), F.lit(0)).cast("bigint")
                  .alias("total_elapsed_ms"),
@@ -190,8 +190,8 @@ def approx_top_fingerprints(history: DataFrame, share: float = 0.01) -> DataFram
     Counts are exact (a partial aggregation per shape), which is within any error bound;
     only the total request count is brought to the driver, as a single number.
     """
-    final = final_requests(history, ["query_text"]).select(
-        sqltext.fingerprint("query_text").alias("fingerprint"))
+    final = final_requests(
+        history.withColumn("fingerprint", sqltext.fingerprint("query_text")), ["fingerprint"])
     counts = final.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("requests"))
     total = counts.agg(F.sum("requests")).first()[0] or 0
     return counts.where(F.col("requests") > F.lit(share * total))
@@ -199,10 +199,9 @@ def approx_top_fingerprints(history: DataFrame, share: float = 0.01) -> DataFram
 
 def cost_by_referenced_table(history: DataFrame) -> DataFrame:
     """Cost attributed to each ``schema.object`` a request names (once per request)."""
-    final = final_requests(history, ["query_text", "data_processed_mb"])
-    refs = final.select(
-        F.explode(sqltext.table_references("query_text")).alias("table_ref"),
-        "data_processed_mb")
+    named = history.withColumn("tables", sqltext.table_references("query_text"))
+    refs = final_requests(named, ["tables", "data_processed_mb"]).select(
+        F.explode("tables").alias("table_ref"), "data_processed_mb")
     return (refs.groupBy("table_ref")
             .agg(F.count(F.lit(1)).alias("requests"),
                  pricing.total_cost("data_processed_mb").alias("cost_usd")))

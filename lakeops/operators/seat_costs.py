@@ -23,8 +23,8 @@ def license_seat_cost(raw: DataFrame, prices: DataFrame) -> DataFrame:
               .groupBy("month", "tenant_id")
               .agg(F.max_by("crawl_id", F.struct("crawl_time", "crawl_id")).alias("crawl_id")))
     pages = raw.join(chosen, ["tenant_id", "crawl_id"], "left_semi")
-    holders = directory.latest_user_records(directory.users(directory.usable_pages(pages)),
-                                            ["tenant_id", "crawl_id", "user_id"])
+    holders = directory.latest_user_records(directory.users(directory.usable_pages(
+        pages, ("id", "department", "assignedLicenses"))), ["tenant_id", "crawl_id", "user_id"])
     seats = (holders
              .select("tenant_id", "crawl_id", "user_id",
                      F.coalesce(P.field("department"), F.lit("(unknown)")).alias("department"),

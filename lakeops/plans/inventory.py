@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeops.operators import inventory as ops
+from lakeops.operators import inventory as ops, listings
 from lakeops.operators.merge import SnapshotTable, by_key_bucket, upsert_files
 from lakeops.session import job_folder, materialize
 from lakeops.sources import pages as P
@@ -41,6 +41,21 @@ def trigger_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trigger_inventory(raw)
 
 
+def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every listing with all its fields. A table and a CSV export per
+    listing, with a column for each field, are saved under the checkpoint folder."""
+    folder = job_folder(spark, "flatten_listings")
+    listings.flatten_listings(_pages(spark, data_dir)).write.parquet(f"{folder}/records")
+    listings.save_listing_tables(f"{folder}/records", folder, spark)
+    return spark.read.parquet(f"{folder}/records")
+
+
+def listing_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of all saved listings, with their common type and how often they are filled."""
+    return listings.listing_field_types(read_table(spark, data_dir, "directory_pages"),
+                                        _pages(spark, data_dir))
+
+
 def run_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest record of the runs looked up one by one."""
     return ops.run_status_lookup(_pages(spark, data_dir))
@@ -127,7 +142,10 @@ def newest_run_pick(df: DataFrame) -> DataFrame:
 def upsert_run_pages(table: SnapshotTable, page_files: list[str]) -> DataFrame:
     """Merge saved run pages, file by file, into a runs table keyed by runId."""
     upsert_files(table, page_files, run_rows, newest_run_pick)
-    return table.read().select(*RUN_TABLE_COLUMNS)
+    merged = table.read()
+    if merged is None:
+        merged = run_rows(table.spark.read.parquet(*page_files)).limit(0)
+    return merged.select(*RUN_TABLE_COLUMNS)
 
 
 def runs_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

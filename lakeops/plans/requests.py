@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeops.operators import requests as ops
-from lakeops.operators.merge import SnapshotTable, by_day, upsert_files
+from lakeops.operators.merge import SnapshotTable, by_key_bucket, upsert_files
 from lakeops.session import job_folder
 from lakeops.sources.tables import read_table, table_path
 
@@ -137,18 +137,21 @@ def upsert_request_exports(table: SnapshotTable, export_files: list[str]) -> Dat
     """Merge request-log export files, in order, into a table keyed by request_id."""
     upsert_files(table, export_files, lambda df: df.select(*ops.REQUEST_COLUMNS),
                  final_state_pick)
-    return table.read()
+    merged = table.read()
+    if merged is None:
+        return table.spark.read.parquet(*export_files).select(*ops.REQUEST_COLUMNS).limit(0)
+    return merged
 
 
 def request_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the request log's export files into a new history table keyed by request_id
     (kept under the session's checkpoint folder) and return its content.
 
-    The table is partitioned by the day a request started, which never changes between
-    its snapshots, so each export rewrites only the days it touches."""
+    The table is partitioned by a hash of the request id, so all snapshots of a request meet
+    whatever their start times say."""
     files = sorted(spark.read.parquet(table_path(data_dir, "request_history")).inputFiles())
     table = SnapshotTable(spark, job_folder(spark, "request_history_upsert"),
-                          partition=by_day("start_time"))
+                          partition=by_key_bucket("request_id"))
     return upsert_request_exports(table, files)
 
 

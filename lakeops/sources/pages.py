@@ -11,6 +11,8 @@ in source key order. Typed fields are read from that map with ``from_json`` wher
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ def parse_pages(pages: DataFrame, link_field: str | None = "@odata.nextLink",
     present of the link fields) and ``object`` (the whole body as a map, only for rows
     where ``object_when`` holds, such as pages holding one bare record).
 
-    A body whose fields have unexpected types is flagged by the single typed parse; only
-    those rows are parsed again, as a plain map, to tell a valid object from bad JSON.
+    A body with text after its object is bad JSON. A body whose fields have unexpected types
+    is flagged by the single typed parse; only those rows are parsed again, to tell a valid
+    object from bad JSON. Elements of ``value`` that are no objects are null records.
     """
     links = list(link_fields) if link_fields is not None else ([link_field] if link_field else [])
     fields = [f"`value` array<{RECORD_TYPE}>"] + [f"`{name}` string" for name in links]
@@ -40,8 +43,13 @@ def parse_pages(pages: DataFrame, link_field: str | None = "@odata.nextLink",
     withp = pages.withColumn("_p", typed)
     p = F.col("_p")
     clean = p[_CORRUPT].isNull()
-    parses = p.isNotNull() & (clean | F.from_json(body, RECORD_TYPE).isNotNull())
-    records = F.when(p.isNotNull() & clean, p["value"])
+    # the mark after the body is the array's second element only if the body is one value
+    alone = F.get_json_object(F.concat(F.lit("["), body, F.lit(",7]")), "$[1]") == "7"
+    parses = (p.isNotNull() & (clean | F.from_json(body, RECORD_TYPE).isNotNull())
+              & F.coalesce(alone, F.lit(False)))
+    elements = F.from_json(body, "`value` array<string>")["value"]
+    records = F.when(parses & clean, p["value"]).when(
+        parses, F.transform(elements, lambda e: F.from_json(e, RECORD_TYPE)))
     link = F.coalesce(*[p[name] for name in links]) if links else F.lit(None).cast("string")
     obj = (F.when(object_when, F.from_json(body, RECORD_TYPE)) if object_when is not None
            else F.lit(None).cast(RECORD_TYPE))
@@ -67,9 +75,25 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
     return picked.select(*keys, *[F.col("_r")[c].alias(c) for c in others])
 
 
-def usable_pages(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` (for example crawl and url) the latest-fetched usable fetch."""
-    return latest_per_key(parsed.where(is_usable()), keys, ["fetched_at"])
+def only_fields(rec: Column, fields: Sequence[str]) -> Column:
+    """A record without its other fields."""
+    return F.map_filter(rec, lambda name, _: name.isin(*fields))
+
+
+def usable_pages(parsed: DataFrame, keys: list[str],
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """Per ``keys`` (for example crawl and url) the latest-fetched usable fetch, without its
+    body.
+
+    ``fields`` names the record fields that a report reads; the others are dropped before
+    the pages are shuffled.
+    """
+    rows = parsed.where(is_usable()).drop("body")
+    if fields is not None:
+        rows = rows.withColumns({
+            "records": F.transform("records", lambda rec: only_fields(rec, fields)),
+            "object": only_fields(F.col("object"), fields)})
+    return latest_per_key(rows, keys, ["fetched_at"])
 
 
 def page_records(pages: DataFrame, keep: list[str]) -> DataFrame:
