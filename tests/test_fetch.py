@@ -6,6 +6,7 @@ import json
 import os
 
 from lakeops.sources.fetch import fetch_paged, next_from_token
+from lakeops.sources.paged_source import PagedListings
 
 
 class FolderFetch:
@@ -56,3 +57,32 @@ def test_continuation_tokens():
     assert pick("https://x/q?id=1&continuationToken=abc", {"continuationToken": "def"}) == \
         "https://x/q?id=1&continuationToken=def"
     assert pick("https://x/q?id=1", {}) is None
+
+
+class CountingListings(PagedListings):
+    """A made-up service: each page links to the next one up to the number in its URL."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "counting_listing"
+
+    def fetch(self):
+        def answer(url: str) -> tuple[int, str]:
+            start, page, last = url.rsplit("/", 2)[0], *map(int, url.rsplit("/", 2)[1:])
+            more = {"next": f"{start}/{page + 1}/{last}"} if page < last else {}
+            return 200, json.dumps({"value": [page], **more})
+        return answer
+
+
+def test_listings_are_a_data_source(spark):
+    spark.dataSource.register(CountingListings)
+
+    def reader():
+        return spark.read.format("counting_listing").option("linkField", "next")
+
+    pages = reader().option("urls", "https://api.invalid/1/40\nhttps://api.invalid/7/7").load()
+    assert pages.rdd.getNumPartitions() == 2
+    found = sorted((r.start_url, r.seq, json.loads(r.body)["value"][0]) for r in pages.collect())
+    assert found == [("https://api.invalid/1/40", i, i + 1) for i in range(40)] + [
+        ("https://api.invalid/7/7", 0, 7)]
+    assert reader().load("https://api.invalid/3/5").count() == 3
