@@ -258,6 +258,39 @@ def failure_message_groups(raw: DataFrame) -> DataFrame:
                  F.min("runId").alias("example_run_id")))
 
 
+def workflow_outages(raw: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs of a pipeline, each with the success that ended it.
+
+    All runs of an outage have the same number of successes after them. That count runs within
+    a day, on top of the count of all later days, so a busy pipeline is spread over its days.
+    """
+    runs = latest_runs(run_records(raw, (
+        "runId", "pipelineName", "status", "message", "runStart", "lastUpdated"))).where(
+        F.col("runStart").isNotNull() & F.col("status").isin("Succeeded", "Failed"))
+    keys = ["workspace", "pipelineName"]
+    runs = materialize(runs.select(
+        *keys, "runId", "runStart", "message", (F.col("status") == "Succeeded").alias("ok"),
+        F.floor(F.unix_micros("runStart") / 86_400_000_000).alias("day")))
+    later_days = (Window.partitionBy(*keys).orderBy(F.desc("day"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    days = (runs.groupBy(*keys, "day").agg(F.count_if("ok").alias("n"))
+            .select(*(F.col(k).alias(f"_{k}") for k in (*keys, "day")),
+                    F.coalesce(F.sum("n").over(later_days), F.lit(0)).alias("later")))
+    same_day = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "day")]
+    rest_of_day = (Window.partitionBy(*keys, "day").orderBy(F.desc("runStart"), F.desc("runId"))
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.min(F.when(~F.col("ok"), F.struct("runStart", "runId", "message")))
+    return (runs.join(days, same_day)
+            .withColumn("successes", F.col("later") + F.count_if("ok").over(rest_of_day))
+            .groupBy(*keys, "successes")
+            .agg(first.alias("first"), F.count_if(~F.col("ok")).alias("failed_runs"),
+                 F.max(F.when(F.col("ok"), F.col("runStart"))).alias("recovered_at"))
+            .where("failed_runs > 0")
+            .select(*keys, F.col("first.runId").alias("first_run_id"),
+                    F.col("first.runStart").alias("started_at"), "failed_runs", "recovered_at",
+                    F.col("first.message").alias("message")))
+
+
 # ------------------------------------------------------------------------------------
 # Pipelines, triggers and schedules
 # ------------------------------------------------------------------------------------

@@ -15,7 +15,7 @@ import time
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,6 +124,38 @@ def vacuum_candidates(files: DataFrame, actions: DataFrame, audit: DataFrame,
             .select("table_path", "file_path", "size_bytes", "removed_version"))
 
 
+def restorable_versions(audit: DataFrame, actions: DataFrame, files: DataFrame) -> DataFrame:
+    """Every audited version of each table, and whether all its data files are still there.
+
+    A commit changes the number and size of the files in use by what it adds and removes, so
+    the state of a version is a running total over its table's commits, whatever the number of
+    files.
+    """
+    commits = Window.partitionBy("table_path", "file_path").orderBy("version")
+    added = (F.col("action") == "add").cast("int")
+    present = files.groupBy("file_path").agg(F.max("size_bytes").alias("size"))
+    changes = (actions.select("table_path", "file_path", "version", added.alias("used")).distinct()
+               .withColumn("change", F.col("used") - F.coalesce(F.lag("used").over(commits),
+                                                                F.lit(0)))
+               .where("change <> 0").join(present, "file_path", "left")
+               .groupBy("table_path", "version")
+               .agg(F.sum("change").alias("files"),
+                    F.sum(F.when(F.col("size").isNull(), F.col("change"))).alias("missing"),
+                    F.sum(F.col("change") * F.col("size")).alias("bytes")))
+    so_far = (Window.partitionBy("table_path").orderBy("version")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(so_far), F.lit(0)).cast("bigint")
+
+    return (changes.join(_distinct_commits(audit).select("table_path", "version", "committed_at"),
+                         ["table_path", "version"], "full")
+            .select("table_path", "version", "committed_at", total("files").alias("files"),
+                    total("missing").alias("missing_files"), total("bytes").alias("bytes"))
+            .where("committed_at is not null")
+            .withColumn("restorable", F.col("missing_files") == 0))
+
+
 # ------------------------------------------------------------------------------------
 # Folder operations (Hadoop FileSystem through the session's JVM)
 # ------------------------------------------------------------------------------------

@@ -116,6 +116,11 @@ def failure_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.failure_message_groups(_pages(spark, data_dir))
 
 
+def workflow_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a pipeline kept failing, and when it worked again."""
+    return ops.workflow_outages(_pages(spark, data_dir))
+
+
 def validate_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per saved directory and inventory page; pages that are not ok are saved to a
     quarantine table under the checkpoint folder."""

@@ -4,11 +4,15 @@ department, ``directory_pages.parquet``)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakeops.operators import requests as ops
+from lakeops.functions import crypto, sqltext
+from lakeops.operators import lineage, requests as ops
 from lakeops.operators.merge import SnapshotTable, by_key_bucket, upsert_files
 from lakeops.session import job_folder
+from lakeops.sources.sinks import write_new_table
 from lakeops.sources.tables import read_table, table_path
 
 
@@ -167,3 +171,30 @@ def quarantine_request_log(history: DataFrame, quarantine_path: str) -> DataFram
     clean, bad = ops.split_valid_requests(history)
     bad.write.mode("errorifexists").parquet(quarantine_path)
     return clean
+
+
+def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables each table or view was built from, according to the logged SQL."""
+    return lineage.table_lineage(_history(spark, data_dir))
+
+
+def share_request_log(history: DataFrame, key: bytes, target: str) -> DataFrame:
+    """Write a copy of the log that may leave the company to a new table, and return it.
+
+    Logins become keyed hashes of their trimmed lower-case form, so a person keeps one token;
+    values and comments disappear from the SQL. The key reaches the rows as a column of a
+    one-row table, so no plan or log shows it.
+    """
+    keyed, pads = crypto.with_secrets(history, *crypto.hmac_pads(key))
+    login = F.lower(F.trim("login_name"))
+    write_new_table(keyed.select(
+        "request_id", "status", crypto.hmac_sha256(login, *pads).alias("user_token"),
+        "start_time", "end_time", "total_elapsed_time_ms", "data_processed_mb", "command",
+        sqltext.shareable("query_text").alias("sql")), target)
+    return history.sparkSession.read.parquet(target)
+
+
+def unread_tables(spark: SparkSession, data_dir: str,
+                  since: dt.datetime = dt.datetime(2026, 3, 2)) -> DataFrame:
+    """Written tables that no logged SQL has read for 30 days, and what their writes cost."""
+    return lineage.unread_tables(_history(spark, data_dir), since)

@@ -38,6 +38,13 @@ def table_vacuum_candidates(spark: SparkSession, data_dir: str,
         read_table(spark, data_dir, "table_audit"), as_of, retention)
 
 
+def restorable_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which versions of each table have all their data files left."""
+    return upkeep.restorable_versions(read_table(spark, data_dir, "table_audit"),
+                                      read_table(spark, data_dir, "table_file_actions"),
+                                      read_table(spark, data_dir, "table_files"))
+
+
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows and files written per table, with running totals."""
     return upkeep.table_growth(read_table(spark, data_dir, "table_audit"))
