@@ -2,13 +2,16 @@
 
 Ordinary texts are segmented word by word. Giant texts are cut into chunks that tasks work
 on side by side: each chunk gives a matrix with the best score from every way the previous
-chunk may reach into it to every way it may reach into the next. Multiplying the matrices
-(maximum of sums) gives the best boundaries, from which each chunk finds its own pieces.
+chunk may reach into it to every way it may reach into the next. Products of neighbouring
+matrices (maximum of sums) stand for longer stretches, and so on in rounds. On the way back
+each stretch learns where the best path enters and leaves it, down to the single chunks, which
+then find their own pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,8 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 from lakeops.llm.arrays import SpanHasher, text_slices, with_columns
+from lakeops.session import materialize
 
 CHUNK = 32_768
+#: Neighbouring matrices that one round combines.
+COMBINED = 8
 CACHED_WORDS = 400_000
 MARK = "▁"
 NEVER = -1e30
@@ -54,6 +60,8 @@ class Pieces(dict):
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.hashed_scores, self.hashed_ids = np.array([*self.scores.values()])[order].T
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.hashes >> np.uint64(44)] = True
 
     def shown(self, i: int) -> bytes:
         """The bytes a piece stands for."""
@@ -108,24 +116,39 @@ class Pieces(dict):
         for start in range(0, len(words), BLOCK):
             block = words[start:start + BLOCK]
             sizes = np.array([*map(len, block)])
-            text = np.frombuffer("".join(block).encode("utf-32-le"), np.uint32)
-            self.hasher.load(text)
-            begin = np.cumsum(sizes) - sizes
+            ends, lengths, rows, scores, ids = self.pieces_inside(block, sizes)
             best = np.full((len(block), sizes[-1] + 1), NEVER)
             best[:, 0] = 0
             step, piece = np.zeros(best.shape, np.int64), np.zeros(best.shape, np.int64)
-            for end in range(1, sizes[-1] + 1):
-                rows = np.arange(np.searchsorted(sizes, end), len(block))
-                for size in range(min(end, self.longest), 0, -1):
-                    at = begin[rows] + end
-                    score, found = self.lookup(self.hasher.spans(at - size, at), size)
-                    score = score + best[rows, end - size]
-                    better = score > best[rows, end]
-                    chosen = rows[better]
-                    best[chosen, end] = score[better]
-                    step[chosen, end], piece[chosen, end] = size, found[better]
+            groups = np.flatnonzero(np.diff(ends * 64 - lengths, prepend=-1, append=-1)).tolist()
+            for a, b in zip(groups, groups[1:]):
+                end, size, row = ends[a], lengths[a], rows[a:b]
+                score = scores[a:b] + best[row, end - size]
+                better = score > best[row, end]
+                chosen = row[better]
+                best[chosen, end] = score[better]
+                step[chosen, end], piece[chosen, end] = size, ids[a:b][better]
             self.trace_back(block, sizes, best, step, piece)
 
+    def pieces_inside(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece that occurs in the words: where it ends, its length, the word, its score
+        and id; by end, longer ones first."""
+        self.hasher.load(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32))
+        row = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+        left, found = sizes[row] - place, []
+        for size in range(1, min(self.longest, sizes[-1]) + 1):
+            at = np.flatnonzero(left >= size)
+            hashes = self.hasher.spans(at, at + size)
+            if size > 1:
+                likely = self.likely[hashes >> np.uint64(44)]
+                at, hashes = at[likely], hashes[likely]
+            score, ids = self.lookup(hashes, size)
+            found.append((place[at] + size, np.full(len(at), size), row[at], score, ids))
+        columns = [np.concatenate(c) for c in zip(*found)]
+        order = np.argsort(columns[0] * 64 - columns[1], kind="stable")
+        return tuple(c[order] for c in columns)
+
     def lookup(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the pieces with these hashes; id -1 is an unknown character."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -182,8 +205,9 @@ class Pieces(dict):
         self.learn({w for w in words if w not in self})
         return chunk[:cuts[0]], words, chunk[cuts[-1]:]
 
-    def transfer(self, chunk: str, ahead: str) -> np.ndarray:
-        """Best score from each overhang into the chunk to each overhang out of it."""
+    def transfer(self, chunk: str, ahead: str) -> tuple[np.ndarray, str, bytes, str]:
+        """Best score from each overhang into the chunk to each overhang out of it; then what
+        tracing it back needs: the chunk's start, the ids of its whole words, and its end."""
         size = self.longest
         head, words, tail = self.split(chunk)
         ahead = ahead[:size - 1]
@@ -197,12 +221,12 @@ class Pieces(dict):
             out = np.full(size, NEVER)
             out[:len(score) - len(tail)] = score[len(tail):]
             matrix = matrix[:, :1] + sum(self[w][0] for w in words) + out
-        return np.maximum(matrix, NEVER)
+        return np.maximum(matrix, NEVER), head, b"".join([self[w][1] for w in words]), tail
 
-    def between(self, chunk: str, ahead: str, entry: int, leave: int) -> bytes:
+    def between(self, head: str, middle: bytes, tail: str, ahead: str, entry: int,
+                leave: int) -> bytes:
         """Ids of a chunk whose first ``entry`` characters belong to the piece before it and
         whose last piece reaches ``leave`` characters beyond it."""
-        head, words, tail = self.split(chunk)
         last = tail or head
         _, step = self.paths(last, 0 if tail else entry, ahead[:self.longest - 1])
         end = np.array(self.ids(last + ahead, step, 0 if tail else entry, len(last) + leave),
@@ -210,27 +234,85 @@ class Pieces(dict):
         if not tail:
             return end
         _, step = self.paths(head, entry)
-        start = np.array(self.ids(head, step, entry, len(head)), "<i4").tobytes()
-        return start + b"".join([self[w][1] for w in words]) + end
+        return np.array(self.ids(head, step, entry, len(head)), "<i4").tobytes() + middle + end
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join([self.table[i] for i in ids.tolist()]).decode(errors="replace")
         return text.removeprefix(" ")
 
 
-def best_boundaries(matrices: list[np.ndarray]) -> list[int]:
-    """Overhangs at all chunk boundaries on the best path, from 0 to 0."""
-    score, steps = np.where(np.arange(len(matrices[0])) == 0, 0.0, NEVER), []
+class SharedPieces:
+    """The pieces of a model, built when first used. As a broadcast value it lasts from task to
+    task of a worker process, and so do the words that it has learnt."""
+
+    def __init__(self, model_file: str) -> None:
+        with open(model_file, "rb") as file:
+            self.model = file.read()
+
+    @cached_property
+    def pieces(self) -> Pieces:
+        return Pieces(self.model)
+
+
+def combined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The matrix of two neighbouring stretches together: the maximum over the overhangs
+    between them. Which neighbours are combined first makes no difference."""
+    return np.maximum((one[:, :, None] + other[None]).max(axis=1), NEVER)
+
+
+def best_boundaries(matrices: list[np.ndarray], entry: int = 0, leave: int = 0) -> list[int]:
+    """Overhangs at all boundaries on the best path that starts and ends with the given ones."""
+    score = np.where(np.arange(len(matrices[0])) == entry, 0.0, NEVER)
+    steps = []
     for matrix in matrices:
         sums = score[:, None] + matrix
         steps.append(sums.argmax(axis=0))
         score = sums.max(axis=0)
-    states = [0]
+    states = [leave]
     for step in reversed(steps):
         states.append(int(step[states[-1]]))
     return states[::-1]
 
 
+def squares(group: pd.DataFrame) -> list[np.ndarray]:
+    """The matrices of neighbouring stretches, in order."""
+    found = [np.frombuffer(m) for m in group.sort_values("number")["matrix"]]
+    size = int(len(found[0]) ** 0.5)
+    return [m.reshape(size, size) for m in found]
+
+
+def path_through(matrices: DataFrame) -> DataFrame:
+    """Where the best path of each text enters and leaves each of its chunks.
+
+    ``matrices`` has (row, number, matrix). Rounds combine a few neighbours each until a text
+    has only a few matrices left; the path through those is then refined round by round.
+    """
+    def combine(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"row": group["row"][:1], "number": group["number"][:1] // COMBINED,
+                             "matrix": [reduce(combined, squares(group)).tobytes()]})
+
+    def refine(group: pd.DataFrame) -> pd.DataFrame:
+        states = best_boundaries(squares(group), group["entry"].iloc[0], group["leave"].iloc[0])
+        group = group.sort_values("number")
+        return pd.DataFrame({"row": group["row"], "number": group["number"],
+                             "entry": states[:-1], "leave": states[1:]})
+
+    stretch = F.floor(F.col("number") / COMBINED).alias("stretch")
+    rounds, last = [matrices], matrices.agg(F.max("number")).first()[0] or 0
+    while last >= COMBINED:
+        rounds.append(materialize(rounds[-1].groupBy("row", stretch).applyInPandas(
+            combine, "row string, number bigint, matrix binary")))
+        last //= COMBINED
+    ends = rounds[-1].select("row", F.lit(0).alias("stretch"), F.lit(0).alias("entry"),
+                             F.lit(0).alias("leave")).distinct()
+    for found in reversed(rounds):
+        states = (found.select("*", stretch).join(ends, ["row", "stretch"])
+                  .groupBy("row", "stretch")
+                  .applyInPandas(refine, "row string, number bigint, entry bigint, leave bigint"))
+        ends = states.withColumnRenamed("number", "stretch")
+    return states
+
+
 def cut_chunks(text: str, chunk: int, reach: int) -> list[tuple[str, str]]:
     """Chunks of a text, the last of them longer, each with the characters that follow."""
     edges = [*range(0, max(len(text) - chunk, 0) + 1, chunk), len(text)]
@@ -242,25 +324,23 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                   text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Segment texts into the pieces of a SentencePiece model with the best total score.
 
-    Returns one row per input row: the id and ``piece_ids``. Texts of more than ``chunk``
+    Returns one row per input row: the id and ``piece_ids``; an empty table gives no rows. Texts of more than ``chunk``
     normalized characters are worked on in chunks. Null and empty texts have no pieces;
     repeated rows are encoded each; other columns are ignored. Characters without a piece
     become byte pieces, so decoding gives the normalized text back.
     """
-    with open(model_file, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(SharedPieces(model_file))
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     giant = F.char_length("text") > chunk
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
         for batch in text_slices(batches, "text"):
-            found = pieces.encode(batch.column("text").to_pylist())
+            found = shared.value.pieces.encode(batch.column("text").to_pylist())
             yield with_columns(batch, ["id"], piece_ids=id_lists(found))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = shared.value.pieces
         for batch in text_slices(batches, "text", 1):
             row, text = batch.column("row")[0], batch.column("text")[0].as_py()
             for i, (part, ahead) in enumerate(
@@ -269,36 +349,29 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                     {"row": [row.as_py()], "id": batch.column("id"), "number": [i],
                      "part": [part], "ahead": [ahead]})
 
-    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "part"):
-            found = [pieces.transfer(p, a).tobytes() for p, a in zip(
+            found = [shared.value.pieces.transfer(p, a) for p, a in zip(
                 batch.column("part").to_pylist(), batch.column("ahead").to_pylist())]
-            yield with_columns(batch, ["row", "number"], matrix=found)
-
-    def boundaries(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("number")
-        square = [np.frombuffer(m) for m in group["matrix"]]
-        size = int(len(square[0]) ** 0.5)
-        states = best_boundaries([m.reshape(size, size) for m in square])
-        return pd.DataFrame({"row": group["row"], "number": group["number"],
-                             "entry": states[:-1], "leave": states[1:]})
+            matrix, head, middle, tail = zip(*found)
+            yield with_columns(batch, ["row", "id", "number", "ahead"], head=head, middle=middle,
+                               tail=tail, matrix=[m.tobytes() for m in matrix])
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
-        for batch in text_slices(batches, "part"):
-            found = [pieces.between(*row) for row in zip(
-                *(batch.column(c).to_pylist() for c in ("part", "ahead", "entry", "leave")))]
+        for batch in text_slices(batches, "middle"):
+            found = [shared.value.pieces.between(*row) for row in zip(
+                *(batch.column(c).to_pylist()
+                  for c in ("head", "middle", "tail", "ahead", "entry", "leave")))]
             yield with_columns(batch, ["row", "id", "number"], ids=id_lists(found))
 
-    chunks = (texts.where(giant).select(F.expr("uuid()").alias("row"), "id", "text")
-              .mapInArrow(cut, f"row string, id {kind}, number bigint, part string, ahead string")
-              .checkpoint())
-    states = (chunks.repartition("row", "number")
-              .mapInArrow(matrices, "row string, number bigint, matrix binary")
-              .groupBy("row").applyInPandas(
-                  boundaries, "row string, number bigint, entry bigint, leave bigint"))
-    traced = (chunks.join(states, ["row", "number"])
+    chunks = materialize(
+        texts.where(giant).select(F.expr("uuid()").alias("row"), "id", "text")
+        .mapInArrow(cut, f"row string, id {kind}, number bigint, part string, ahead string")
+        .repartition("row", "number")
+        .mapInArrow(segment, f"row string, id {kind}, number bigint, ahead string, head string, "
+                             "middle binary, tail string, matrix binary"))
+    states = path_through(chunks.select("row", "number", "matrix"))
+    traced = (chunks.drop("matrix").join(states, ["row", "number"])
               .mapInArrow(trace, f"row string, id {kind}, number bigint, ids array<int>")
               .groupBy("row").agg(F.first("id").alias("id"), F.flatten(F.array_sort(
                   F.collect_list(F.struct("number", "ids")))["ids"]).alias("piece_ids")))
@@ -313,11 +386,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id",
 
     Returns the id and ``text``, and ``piece_ids`` if asked for. Null ids are no pieces.
     """
-    with open(model_file, "rb") as file:
-        model = encoded.sparkSession.sparkContext.broadcast(file.read())
+    shared = encoded.sparkSession.sparkContext.broadcast(SharedPieces(model_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = shared.value.pieces
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import math
 import os
 import random
@@ -21,7 +22,7 @@ from lakeops.llm.line_dedup import line_dedup
 from lakeops.llm.near_duplicates import Members, close, near_duplicates
 from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import base_spans, mask_personal_data, personal_data, valid
-from lakeops.llm.pieces import (Pieces, best_boundaries, cut_chunks, decode_pieces,
+from lakeops.llm.pieces import (Pieces, best_boundaries, combined, cut_chunks, decode_pieces,
                                 encode_pieces)
 from lakeops.llm.quality_rules import THRESHOLD, quality_rules
 from lakeops.llm.repeated_passages import remove_repeated_passages
@@ -271,9 +272,29 @@ def test_pieces_decode_to_the_text_and_chunks_find_the_best_score(docs, texts, e
         pieces = Pieces(file.read())
     text = "▁" + "thxé漢tion" * 30
     chunks = cut_chunks(text, 40, pieces.longest)
-    states = best_boundaries([pieces.transfer(*c) for c in chunks])
-    ids = b"".join(pieces.between(*c, a, b) for c, a, b in zip(chunks, states, states[1:]))
+    found = [pieces.transfer(*c) for c in chunks]
+    states = best_boundaries([f[0] for f in found])
+    ids = b"".join(pieces.between(*f[1:], c[1], a, b)
+                   for f, c, a, b in zip(found, chunks, states, states[1:]))
     assert ids == pieces.encode([text[1:]])[0]
+    # the product of all matrices is the matrix of one pass over the whole text
+    whole, *_ = pieces.transfer(text, "")
+    one_by_one = functools.reduce(combined, [f[0] for f in found])
+    halves = combined(functools.reduce(combined, [f[0] for f in found[:3]]),
+                      functools.reduce(combined, [f[0] for f in found[3:]]))
+    assert np.allclose(one_by_one[0, 0], whole[0, 0]) and np.allclose(one_by_one, halves)
+
+
+def test_chunks_combined_in_rounds_give_the_pieces_of_the_whole_text(spark):
+    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
+    rnd = random.Random(8)
+    texts = {i: "".join(rnd.choice(["the", "tion", " ", " x", "é漢", "ing"]) for _ in range(n))
+             for i, n in enumerate([5, 400, 2500, 2500])}
+    texts[3] = texts[3].replace(" ", "")
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    in_chunks, whole = (dict(map(tuple, encode_pieces(docs, path, chunk=size).collect()))
+                        for size in (40, 10 ** 6))
+    assert in_chunks == whole
 
 
 def test_quality_measures_and_verdicts(spark, docs, texts, empty):
