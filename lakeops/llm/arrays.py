@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F
 
 SLICE_BYTES = 1 << 20
 LOW = np.uint64(0xFFFFFFFF)
@@ -102,6 +103,18 @@ def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
+def carried(columns: Sequence[str]) -> Column:
+    """The named columns as one column ``rest``, which operators pass on untouched."""
+    return F.struct(*columns or [F.lit(0).alias("nothing")]).alias("rest")
+
+
+def unpacked(found: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """An operator's result under its id column's own name, with the carried columns last."""
+    others = [c for c in found.columns if c not in ("id", "rest")]
+    return found.select(F.col("id").alias(id_col), *others,
+                        *(F.col("rest")[c].alias(c) for c in columns))
+
+
 def with_columns(batch: pa.RecordBatch, columns: list[str], /, **new) -> pa.RecordBatch:
     """The given columns of a batch followed by new ones."""
     return pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | new)

@@ -12,13 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from lakeops.llm.arrays import (LOW, SpanHasher, position, smallest_in_windows, text_slices,
-                                upper_half)
+                                upper_half, with_columns)
 
-GRAM = 24
-WINDOW = 64
+GRAM = 6
+WINDOW = 6
 MARKS = pa.struct([("hash", pa.int64()), ("position", pa.int32())])
 
 
@@ -65,7 +65,8 @@ def fingerprints(docs: DataFrame, text_cols: list[str], keep_cols: list[str],
 
     Returns ``keep_cols`` and, for each text column, ``<column>_marks``: an array of (hash,
     position in characters). Equal texts have equal marks. A text shorter than a gram has
-    one mark for all of it; null and empty texts have none; other columns are ignored.
+    one mark for all of it; null and empty texts have none; repeated rows have equal marks; an
+    empty table gives no rows; other columns are ignored.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -83,14 +84,50 @@ def fingerprints(docs: DataFrame, text_cols: list[str], keep_cols: list[str],
             .mapInArrow(mark, schema))
 
 
-def as_text(marks: str) -> Column:
-    """Marks as one string: hexadecimal hash and position of each, by blanks."""
-    return F.array_join(F.transform(marks, lambda m: F.concat(
-        F.lower(F.hex(m["hash"])), F.lit(":"), m["position"].cast("string"))), " ")
+def written(marks: pa.Array) -> list[str]:
+    """Each text's marks as hexadecimal digits: eight of the hash, eight of the position."""
+    pairs = np.column_stack([marks.flatten().field(i).to_numpy() for i in range(2)]).astype(">u4")
+    digits = pairs.tobytes().hex()
+    ends = 16 * marks.offsets.to_numpy()
+    return [digits[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
-def likeness(one: str, other: str) -> Column:
-    """Share of the two texts' distinct hashes that both have; 1 if neither has any."""
-    shared = F.size(F.array_intersect(F.col(one)["hash"], F.col(other)["hash"]))
-    every = F.size(F.array_union(F.col(one)["hash"], F.col(other)["hash"]))
-    return F.when(every == 0, 1.0).otherwise(shared / F.greatest(every, F.lit(1)))
+def likenesses(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """Share of the distinct hashes of two texts that both have, row by row; 1 without any."""
+    def distinct(marks: pa.Array) -> np.ndarray:
+        row = np.repeat(np.arange(len(marks)), np.diff(marks.offsets.to_numpy()))
+        return np.unique(row << 32 | marks.flatten().field(0).to_numpy())
+
+    first, second = distinct(one), distinct(other)
+    shared = np.intersect1d(first, second, assume_unique=True) >> 32
+    both, every = (np.bincount(x, minlength=len(one))
+                   for x in (shared, np.concatenate((first >> 32, second >> 32))))
+    return np.where(every == 0, 1.0, both / np.maximum(every - both, 1))
+
+
+def compare_versions(rows: DataFrame, keep_cols: list[str], text_col: str = "text",
+                     edited_col: str = "edited", other_col: str = "next_text") -> DataFrame:
+    """Compare each text's fingerprint with those of an edited copy and of another text.
+
+    Returns ``keep_cols``, both fingerprints as text (``fingerprint``, ``edited_fingerprint``)
+    and the likenesses ``near_edited`` and ``near_next``, from 0 to 1. Null texts are empty;
+    repeated rows give equal results; an empty table gives no rows.
+    """
+    columns = {"text": text_col, "edited": edited_col, "other": other_col}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in text_slices(batches, "text", 1 << 18):
+            text, edited, other = (winnow(hasher, [
+                t or "" for t in batch.column(c).to_pylist()], GRAM, WINDOW) for c in columns)
+            yield with_columns(
+                batch, ["kept"], fingerprint=written(text), edited_fingerprint=written(edited),
+                near_edited=likenesses(text, edited), near_next=likenesses(text, other))
+
+    texts = rows.select(F.struct(*keep_cols).alias("kept"),
+                        *(F.col(c).alias(name) for name, c in columns.items()))
+    kept = texts.schema["kept"].dataType.simpleString()
+    return texts.mapInArrow(
+        compare, f"kept {kept}, fingerprint string, edited_fingerprint string, "
+                 "near_edited double, near_next double").select(
+        "kept.*", "fingerprint", "edited_fingerprint", "near_edited", "near_next")

@@ -9,7 +9,7 @@ the shards' arrays, and get back those to drop.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from lakeops.llm.arrays import mixed, text_slices, with_columns
+from lakeops.llm.arrays import carried, mixed, text_slices, unpacked, with_columns
 from lakeops.session import materialize
 
 MIN_LENGTH = 40
@@ -163,17 +163,19 @@ def dropped_lines(docs: DataFrame, min_length: int, min_documents: int) -> DataF
 
 
 def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+               min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS,
+               carry: Sequence[str] = ()) -> DataFrame:
     """Drop long lines that many documents share, except in the last of those documents.
 
     A line's key is the line without white space at its ends and with A-Z lower-cased.
     Keys of at least ``min_length`` characters found in ``min_documents`` rows or more lose
     their lines everywhere but in the largest id holding them. Returns one row per input
-    row: the id, ``kept_text``, ``n_lines`` (before dropping) and ``n_dropped``. A null or
-    empty text is one empty line; rows with a null id lose nothing; other columns are
-    ignored.
+    row: the id, ``kept_text``, ``n_lines`` (before dropping), ``n_dropped`` and the columns
+    named in ``carry``. A null or empty text is one empty line; rows with a null id lose
+    nothing; rows that share an id keep or lose a line together; an empty table gives no rows;
+    other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), carried(carry))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -193,11 +195,12 @@ def line_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     kept.append(text.decode())
                     lines.append(text.count(b"\n") + 1)
                     dropped.append(0)
-            yield with_columns(batch, ["id"], kept_text=kept, n_lines=lines,
+            yield with_columns(batch, ["id", "rest"], kept_text=kept, n_lines=lines,
                                n_dropped=dropped)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.join(dropped_lines(texts, min_length, min_documents), "id", "left")
-            .mapInArrow(rebuild, f"id {kind}, kept_text string, n_lines bigint, "
-                                 "n_dropped bigint")
-            .withColumnRenamed("id", id_col))
+    rest = texts.schema["rest"].dataType.simpleString()
+    dropped = dropped_lines(texts.select("id", "text"), min_length, min_documents)
+    return unpacked(texts.join(dropped, "id", "left").mapInArrow(
+        rebuild, f"id {kind}, rest {rest}, kept_text string, n_lines bigint, n_dropped bigint"),
+        id_col, carry)

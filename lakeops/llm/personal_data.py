@@ -9,14 +9,15 @@ is from how they agree, and a logistic model trained on the outcome gives the fi
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from lakeops.llm.arrays import text_slices, with_columns
+from lakeops.llm.arrays import carried, text_slices, unpacked, with_columns
 
 KINDS = ("email", "ip", "card", "phone")
 ADDED = "secret"
@@ -107,11 +108,15 @@ def candidates(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[in
     """Code-like tokens of which no base span covers more than half."""
     if not DIGIT.search(text):
         return
-    taken = sorted((start, end) for _, start, end in base)
+    taken, passed = sorted((start, end) for _, start, end in base), 0
     for match in CODE.finditer(text):
         start, end = match.span()
-        if end - start >= CODE_LENGTH and not any(
-                2 * (min(b, end) - max(a, start)) > end - start for a, b in taken):
+        if end - start < CODE_LENGTH:
+            continue
+        while passed < len(taken) and taken[passed][1] <= start:
+            passed += 1
+        near = takewhile(lambda span: span[0] < end, islice(taken, passed, None))
+        if not any(2 * (min(b, end) - max(a, start)) > end - start for a, b in near):
             yield start, end
 
 
@@ -169,16 +174,16 @@ def span_classifier(texts: DataFrame) -> np.ndarray | None:
     return fit_logistic(seen[:, labelers:], reliabilities(seen[:, :labelers], n), n)
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Find personal data in every text.
 
-    Returns one row per input row: the id, ``text``, and ``spans``, an array of (kind,
-    start, end) in characters, end exclusive, by kind (email, ip, card, phone, secret) and
-    start. Null and empty texts have no spans; repeated rows give equal results; an empty
+    Returns one row per input row: the id, ``text``, ``spans``, an array of (kind, start, end)
+    in characters, end exclusive, by kind (email, ip, card, phone, secret) and start, and the
+    columns named in ``carry``. Null and empty texts have no spans; repeated rows give equal results; an empty
     table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), carried(carry))
     beta = span_classifier(texts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,14 +195,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id",
                     spans += [(ADDED, *span) for span in candidates(text or "", spans)
                               if beta[0] + np.dot(beta[1:], features(text, *span)) > 0]
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            yield with_columns(batch, ["id", "text"], spans=pa.array(found, pa.list_(
+            yield with_columns(batch, ["id", "rest", "text"], spans=pa.array(found, pa.list_(
                 pa.struct([("kind", pa.string()), ("start", pa.int64()),
                            ("end", pa.int64())]))))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.mapInArrow(find, f"id {kind}, text string, "
-                                   "spans array<struct<kind:string,start:bigint,end:bigint>>")
-            .withColumnRenamed("id", id_col))
+    rest = texts.schema["rest"].dataType.simpleString()
+    return unpacked(texts.mapInArrow(
+        find, f"id {kind}, rest {rest}, text string, "
+              "spans array<struct<kind:string,start:bigint,end:bigint>>"), id_col, carry)
 
 
 def masked(text: str, spans: list) -> str:
@@ -210,17 +216,20 @@ def masked(text: str, spans: list) -> str:
     return "".join([*out, text[free:]])
 
 
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """The id and ``masked_text`` of every row; null texts stay null."""
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """The id, ``masked_text`` and the columns named in ``carry`` of every row; null texts stay
+    null."""
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            yield with_columns(batch, ["id"], masked_text=pa.array([
+            yield with_columns(batch, ["id", "rest"], masked_text=pa.array([
                 masked(text, [(s["kind"], s["start"], s["end"]) for s in spans])
                 if spans else text for text, spans in zip(
                     batch.column("text").to_pylist(), batch.column("spans").to_pylist())],
                 pa.string()))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (personal_data(docs, id_col, text_col).withColumnRenamed(id_col, "id")
-            .mapInArrow(mask, f"id {kind}, masked_text string").withColumnRenamed("id", id_col))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), carried(carry))
+    rest = texts.schema["rest"].dataType.simpleString()
+    return unpacked(personal_data(texts, "id", "text", ["rest"]).mapInArrow(
+        mask, f"id {kind}, rest {rest}, masked_text string"), id_col, carry)

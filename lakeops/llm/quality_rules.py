@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
-from lakeops.llm.arrays import (SpanHasher, mixed, per_row, text_slices, utf8_bytes,
-                                with_columns)
+from lakeops.llm.arrays import (SpanHasher, carried, mixed, per_row, text_slices, unpacked,
+                                utf8_bytes, with_columns)
 from lakeops.session import materialize
 
 LEAST_BUCKETS = 1 << 16
@@ -223,14 +223,16 @@ def measures(hasher: SpanHasher, data: np.ndarray, offsets: np.ndarray) -> dict:
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", threshold: float = THRESHOLD,
-                  min_words: int = MIN_WORDS, buckets: int | None = None) -> DataFrame:
+                  min_words: int = MIN_WORDS, buckets: int | None = None,
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
     Returns one row per input row: the id, the measures, ``base_failed`` (fewer than
     ``min_words`` words, or more than half of them in repeated three-word phrases),
-    ``score`` (mean log ratio per n-gram, 0 without any) and ``kept``. A null text is
-    empty and fails; repeated rows are judged alike; without trusted documents every
-    score is 0. Other columns are ignored. ``buckets`` follows the corpus unless given.
+    ``kept``, ``score`` (mean log ratio per n-gram, 0 without any) and the columns named in
+    ``carry``. A null text is empty and fails; repeated rows are judged alike; an empty table
+    gives no rows; without trusted documents every score is 0. Other columns are ignored.
+    ``buckets`` follows the corpus unless given.
     """
     buckets = buckets or buckets_for(docs, text_col)
     name = share_log_ratios(ngram_counts(docs, trusted, buckets, id_col, text_col), buckets)
@@ -246,11 +248,12 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
             score = total / np.maximum(np.bincount(row, minlength=batch.num_rows), 1)
             failed = (found["n_words"] < min_words) | (
                 100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-            yield with_columns(batch, ["id"], **found, base_failed=failed, score=score,
-                               kept=~failed & (score >= threshold))
+            yield with_columns(batch, ["id", "rest"], **found, base_failed=failed,
+                               kept=~failed & (score >= threshold), score=score)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(judge, f"id {kind}, {MEASURES}, base_failed boolean, score double, "
-                               "kept boolean")
-            .withColumnRenamed("id", id_col))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), carried(carry))
+    rest = texts.schema["rest"].dataType.simpleString()
+    return unpacked(texts.mapInArrow(
+        judge, f"id {kind}, rest {rest}, {MEASURES}, base_failed boolean, kept boolean, "
+               "score double"), id_col, carry)

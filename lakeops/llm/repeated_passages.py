@@ -180,12 +180,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Earlier means in a text with a smaller id, or before in the same text. Returns the id,
     ``kept`` (the remaining UTF-8 bytes, which may split a character), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (removed runs). ``length`` must exceed the anchor's 40
-    bytes. Null and empty texts keep nothing and lose nothing; ids should be distinct, and
-    rows without one are left out; other columns are ignored.
+    bytes. Null and empty texts keep nothing and lose nothing. Equal rows count as one text and
+    each return what is left of it; different texts under one id are ordered by their hashes.
+    Rows without an id are left out; other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")
-                        ).where("id is not null")
-    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")
+                       ).where("id is not null")
+    texts, plain_id = rows, F.col("id")
+    if not rows.groupBy("id").count().where("count > 1").isEmpty():
+        rows = rows.withColumn("id", F.struct("id", F.xxhash64("text").alias("text_hash")))
+        texts, plain_id = rows.dropDuplicates(["id"]), F.col("id.id")
+    kind = rows.schema["id"].dataType.simpleString()
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +256,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield with_columns(batch, ["id"], kept=pa.array(kept, pa.binary()), n_bytes=sizes,
                                n_removed=removed, n_spans=runs)
 
-    return (texts.join(spans, "id", "left")
+    return (rows.join(spans, "id", "left")
             .mapInArrow(cut, f"id {kind}, kept binary, n_bytes bigint, n_removed bigint, "
                              "n_spans bigint")
-            .withColumnRenamed("id", id_col))
+            .select(plain_id.alias(id_col), "kept", "n_bytes", "n_removed", "n_spans"))

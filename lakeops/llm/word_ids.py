@@ -18,6 +18,8 @@ from lakeops.llm.token_counts import byte_names
 
 CACHED_WORDS = 800_000
 BLOCK = 4096
+#: Longer words go to the library, as a block takes room for its longest word in every row.
+LONG_WORD = 200
 NONE = np.iinfo(np.int64).max
 #: Anything but characters whose lower case and composition never depend on neighbours.
 UNUSUAL = re.compile(r"[^\n\x20-\x7eÀ-ÿ]|<\|")
@@ -59,7 +61,10 @@ class WordIds(dict):
 
     def merge(self, words: list[str]) -> None:
         """Work out the ids of new words."""
-        words = sorted(words, key=len)
+        for word in (w for w in words if len(w) > LONG_WORD):
+            found = self.library.encode(word, add_special_tokens=False)
+            self[word] = np.array(found.ids, "<u4").tobytes()
+        words = sorted((w for w in words if len(w) <= LONG_WORD), key=len)
         for start in range(0, len(words), BLOCK):
             block = words[start:start + BLOCK]
             raw = [w.encode() for w in block]

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from lakeops.llm.chats import format_chats
 from lakeops.llm.components import components
-from lakeops.llm.fingerprints import GRAM, WINDOW, fingerprints
+from lakeops.llm.fingerprints import GRAM, WINDOW, compare_versions, fingerprints
 from lakeops.llm.line_dedup import line_dedup
 from lakeops.llm.near_duplicates import Members, close, near_duplicates
 from lakeops.llm.packing import pack_documents
-from lakeops.llm.personal_data import base_spans, mask_personal_data, personal_data, valid
+from lakeops.llm.personal_data import (base_spans, candidates, mask_personal_data, personal_data,
+                                        valid)
 from lakeops.llm.pieces import (Pieces, best_boundaries, combined, cut_chunks, decode_pieces,
                                 encode_pieces)
 from lakeops.llm.quality_rules import THRESHOLD, quality_rules
@@ -82,6 +84,35 @@ def test_repeated_hash_takes_the_rightmost(spark):
     assert [m["position"] for m in marks] == [*range(WINDOW - 1, 100 - GRAM + 1)]
 
 
+def test_versions_are_compared_by_the_grams_at_their_marks(spark, texts):
+    order = [t or "" for t in texts.values()]
+    rows = [(i, t, t[:len(t) - len(t) // 2] + n[:len(t) // 2], n)
+            for i, (t, n) in enumerate(zip(order, order[1:] + order[:1]))]
+    pairs = spark.createDataFrame(rows, "id int, text string, edited string, next_text string")
+    found = {r.id: r for r in compare_versions(pairs, ["id"]).collect()}
+
+    def grams(text: str, marks: str) -> set[str]:
+        places = [int(marks[i + 8:i + 16], 16) for i in range(0, len(marks), 16)]
+        if len(text) >= GRAM:  # some gram of every window of neighbours is marked
+            width = min(WINDOW, len(text) - GRAM + 1)
+            assert all(any(a <= p < a + width for p in places)
+                       for a in range(len(text) - GRAM - width + 2))
+        return {text[p:p + GRAM] for p in places}
+
+    def like(one: set, other: set) -> float:
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    for i, text, edited, following in rows:
+        own = grams(text, found[i].fingerprint)
+        assert found[i].near_edited == pytest.approx(
+            like(own, grams(edited, found[i].edited_fingerprint)))
+        assert found[i].near_next == pytest.approx(
+            like(own, grams(following, found[(i + 1) % len(rows)].fingerprint)))
+        if len(text) >= 2 * (GRAM + WINDOW - 1):
+            assert found[i].near_edited > 0
+    assert compare_versions(pairs.where("false"), ["id"]).count() == 0
+
+
 def test_packing_fills_sequences_with_the_library_ids(docs, texts, empty):
     path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
     library, capacity = tokenizers.Tokenizer.from_file(path), 64
@@ -167,6 +198,38 @@ def test_repeated_passages_are_removed_to_the_byte(docs, texts, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_rows_keep_one_text(spark):
+    passage = "a passage of the test that is longer than a hundred bytes, so that it counts " * 2
+    rows = [(1, passage), (1, passage), (2, passage + "!"), (3, "x" + passage), (3, "other")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((r["doc_id"], bytes(r["kept"]).decode())
+                  for r in remove_repeated_passages(docs).collect())
+    first = dict(map(tuple, remove_repeated_passages(docs.limit(1)).select(
+        "doc_id", F.col("kept").cast("string")).collect()))[1]
+    assert kept == [(1, first), (1, first), (2, "!"), (3, "other"), (3, "x")]
+
+
+def test_a_very_long_word_is_packed(spark):
+    docs = spark.createDataFrame(
+        [(0, "ab" * 30_000)] + [(i, f"word{i} other") for i in range(1, 2000)],
+        "doc_id bigint, text string")
+    packed = pack_documents(docs, os.path.join(VOCABULARIES, "word_bpe_49k.json"))
+    library = tokenizers.Tokenizer.from_file(os.path.join(VOCABULARIES, "word_bpe_49k.json"))
+    expected = len(library.encode("ab" * 30_000, add_special_tokens=False).ids) + 1
+    assert packed.where("doc_id = 0").agg(F.sum("length")).first()[0] == expected
+
+
+def test_many_spans_and_codes_take_linear_time():
+    def seconds(n: int) -> float:
+        text = "10.20.30.40 code1234567890 " * n  # made up
+        start = time.perf_counter()
+        assert len([*candidates(text, base_spans(text))]) == n
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(20_000) < 12 * seconds(5_000)
+
+
 def edit_distance(one: list, other: list) -> int:
     last = list(range(len(other) + 1))
     for i, x in enumerate(one, 1):
