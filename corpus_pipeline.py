@@ -1,7 +1,10 @@
 """Corpus preparation: from raw documents to packed training sequences.
 
 Stages run in order; each takes (spark, docs, data_dir), and what it returns is written
-before the next stage reads it. All but the last keep the columns of ``documents``.
+before the next stage reads it. All but the last keep the columns of ``documents``, and any
+further ones. No stage multiplies rows or loses one for its id: rows with null or repeated ids
+are documents like others, and an empty table gives no rows. Null and empty texts fail the
+quality rules.
 """
 
 from __future__ import annotations
@@ -14,45 +17,61 @@ from lakeops.llm.packing import pack_documents
 from lakeops.llm.personal_data import mask_personal_data
 from lakeops.llm.quality_rules import quality_rules
 from lakeops.llm.queries import vocabulary
-from lakeops.session import job_folder
+from lakeops.session import job_folder, materialize
 from lakeops.sources.tables import read_table
 
 
-def with_text(docs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    """``docs`` with the texts of ``column``, and their lengths."""
-    new = texts.select("doc_id", F.col(column).alias("new_text"))
-    changed = {"text": F.col("new_text"), "n_chars": F.char_length("new_text")}
-    return docs.drop("text").join(new, "doc_id").select(
-        *(changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed
-          else F.col(f.name) for f in docs.schema))
+def parcelled(docs: DataFrame, *left_out: str) -> DataFrame:
+    """Id and text of every document, and its columns as one, which operators pass on; so none
+    of them can clash with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(
+        *(c for c in docs.columns if c not in left_out)).alias("document"))
+
+
+def with_text(docs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """The columns of ``docs`` with the texts of ``column``, and their lengths."""
+    changed = {"text": F.col(column), "n_chars": F.char_length(column)}
+    return found.select(*(changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed
+                          else F.col("document")[f.name].alias(f.name) for f in docs.schema))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     labels = read_table(spark, data_dir, "labels").where("quality = 1")
-    kept = quality_rules(docs, labels).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    judged = quality_rules(parcelled(docs), labels, carry=["document"])
+    return judged.where("kept").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop long lines that many documents share."""
-    return with_text(docs, line_dedup(docs), "kept_text")
+    return with_text(docs, line_dedup(parcelled(docs, "text"), carry=["document"]), "kept_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    firsts = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of every group of near-duplicates.
+
+    Where ids are null or repeat, rows are told apart by numbers of their own, so of equal rows
+    one stays, and different texts under one id both do.
+    """
+    columns, key = docs.columns, "doc_id"
+    unclear = docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    if not unclear.isEmpty():
+        key = "_".join(["row", *columns])
+        docs = materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+    firsts = near_duplicates(docs, key).where(F.col(key) == F.col("class_id")).select(key)
+    return docs.join(firsts, key, "left_semi").select(columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    return with_text(docs, mask_personal_data(docs), "masked_text")
+    return with_text(docs, mask_personal_data(parcelled(docs, "text"), carry=["document"]),
+                     "masked_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"))
+    """Pack the documents' tokens into training sequences: the token ids of every piece, the
+    sequence it belongs to and its place there."""
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
