@@ -81,6 +81,30 @@ def group_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                      told[keep] | ~alone[first])
 
 
+class SeenHashes:
+    """A growing set of hashes, kept as sorted runs that are merged once they are alike in size.
+
+    Each hash is merged a logarithmic number of times, however many blocks add to the set.
+    """
+
+    def __init__(self) -> None:
+        self.runs: list[np.ndarray] = []
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.runs.append(np.sort(hashes))
+        while len(self.runs) > 1 and len(self.runs[-2]) < 2 * len(self.runs[-1]):
+            self.runs.append(np.sort(np.concatenate((self.runs.pop(), self.runs.pop())),
+                                     kind="stable"))
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        found, order = np.zeros(len(hashes), bool), np.argsort(hashes)
+        ranked = hashes[order]
+        for run in filter(len, self.runs):
+            at = np.minimum(np.searchsorted(run, ranked), len(run) - 1)
+            found[order] |= run[at] == ranked
+        return found
+
+
 class Stretches:
     """Rows of one or more anchors, in order of anchor and text, with their repeats found."""
 
@@ -94,8 +118,13 @@ class Stretches:
     def column(self, name: str) -> pa.Array:
         return self.rows.column(name).combine_chunks()
 
-    def repeated(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows and offsets of stretches with an equal one before them; rows with any other."""
+    def repeated(self, anchor: np.uint64 | None,
+                 seen: SeenHashes) -> tuple[np.ndarray, np.ndarray, SeenHashes]:
+        """Rows and offsets of stretches with an equal one before them.
+
+        ``seen`` holds the stretches that earlier blocks had under ``anchor``. The third
+        value is the same for this block's last anchor, which the next block may go on with.
+        """
         begin, end = self.offsets[:-1], self.offsets[1:]
         place = mixed(self.key + mixed(self.lead.astype(np.uint64)))
         _, whole = np.unique(self.hasher.spans(begin, end) + place, return_index=True)
@@ -105,6 +134,9 @@ class Stretches:
         sizes = end - begin - self.length + 1
         at = ranges(begin[whole], sizes[whole])
         row = np.repeat(whole, sizes[whole])
+        shared = self.key[row] == self.key[-1]
+        if anchor == self.key[0]:
+            shared |= self.key[row] == anchor
         # The first digit is the anchor and its place in the stretch, then halves of bytes.
         group = mixed(self.key[row] + (self.lead[row] - at + begin[row]).astype(np.uint64))
         left, half = np.arange(len(at)), self.length // 2
@@ -114,34 +146,37 @@ class Stretches:
             ranked = group[order]
             first = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
             alone = first & np.append(first[1:], True)[:len(ranked)]
-            later = left[order[~first]]
-            kept = np.sort(order[~alone])
-            left, group = left[kept], group[kept]
-        fresh = np.ones(len(at), bool)
-        fresh[later] = False
-        copied = np.flatnonzero(again)
-        return (np.concatenate((row[later], np.repeat(copied, sizes[copied]))),
-                np.concatenate((at[later] - begin[row[later]],
-                                ranges(np.zeros(len(copied), np.int64), sizes[copied]))),
-                np.unique(row[fresh]))
+            later = np.zeros(len(left), bool)
+            later[order[~first]] = True
+            # Stretches of an anchor that other blocks have too are sorted to the end.
+            kept = np.sort(order[~alone | shared[left[order]]])
+            left, group, later = left[kept], group[kept], later[kept]
+        if anchor == self.key[0]:
+            old = np.flatnonzero(self.key[row[left]] == anchor)
+            later[old] |= seen.holds(group[old])
+        if anchor != self.key[-1]:
+            seen = SeenHashes()
+        seen.add(group[~later & (self.key[row[left]] == self.key[-1])])
+        copied, found = np.flatnonzero(again), left[later]
+        return (np.concatenate((row[found], np.repeat(copied, sizes[copied]))),
+                np.concatenate((at[found] - begin[row[found]],
+                                ranges(np.zeros(len(copied), np.int64), sizes[copied]))), seen)
 
 
 def find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(id, start, end) of bytes that also stand earlier, from rows sorted by anchor and text.
 
-    Rows are taken in blocks. Those that brought something new under a block's last anchor
-    are compared with the next block too.
+    Rows are taken in blocks. Of an anchor that goes on in the next block, only the hashes
+    of its distinct stretches are kept.
     """
-    hasher, waiting, size, known = SpanHasher(), [], 0, None
+    hasher, waiting, size, anchor, seen = SpanHasher(), [], 0, None, SeenHashes()
 
     def work() -> Iterator[pa.RecordBatch]:
-        nonlocal known
-        old = len(known) if known is not None else 0
-        table = pa.Table.from_batches(waiting)
-        block = Stretches(pa.concat_tables([known, table]) if old else table, length, hasher)
-        row, offset, fresh = block.repeated()
-        new = row >= old
-        at = np.unique(row[new] * (1 << 32) + offset[new])
+        nonlocal anchor, seen
+        block = Stretches(pa.Table.from_batches(waiting), length, hasher)
+        row, offset, seen = block.repeated(anchor, seen)
+        anchor = block.key[-1]
+        at = np.unique(row * (1 << 32) + offset)
         cut = np.flatnonzero(np.diff(at) != 1)
         first, last = np.append(0, cut + 1), np.append(cut, len(at) - 1)
         if len(at):
@@ -150,7 +185,6 @@ def find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             yield pa.RecordBatch.from_pydict({
                 "id": block.column("id").take(pa.array(row)), "start": begin + start,
                 "end": begin + (at[last] & 0xFFFFFFFF) + length})
-        known = block.rows.take(pa.array(fresh[block.key[fresh] == block.key[-1]]))
 
     for batch in text_slices(batches, "body"):
         waiting.append(batch)

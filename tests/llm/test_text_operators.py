@@ -12,10 +12,12 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+from lakeops.llm import repeated_passages
 from lakeops.llm.chats import format_chats
 from lakeops.llm.components import components
 from lakeops.llm.fingerprints import GRAM, WINDOW, compare_versions, fingerprints
@@ -209,6 +211,27 @@ def test_repeated_rows_keep_one_text(spark):
     assert kept == [(1, first), (1, first), (2, "!"), (3, "other"), (3, "x")]
 
 
+def test_a_common_phrase_is_compared_across_blocks(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 1 << 10)
+    rng, phrase = np.random.default_rng(3), b"a phrase that many of these made-up texts contain"
+    sides = [bytes(rng.integers(97, 123, 40, dtype=np.uint8)) for _ in range(12)]
+    rows = [(key, 100 * key + i, sides[rng.integers(12)] + phrase + sides[rng.integers(12)])
+            for key in (5, 6, 9) for i in range(80)]
+    batches = [pa.RecordBatch.from_pydict({
+        "key": [key], "id": [i], "first": [0], "lead": [40], "body": pa.array([body], pa.binary())})
+        for key, i, body in rows]
+    found, expected, seen = set(), set(), set()
+    for batch in repeated_passages.find_repeats(iter(batches), 100):
+        for row in batch.to_pylist():
+            found |= {(row["id"], at) for at in range(row["start"], row["end"])}
+    for key, i, body in rows:
+        for at in range(len(body) - 99):
+            if (key, body[at:at + 100]) in seen:
+                expected |= {(i, place) for place in range(at, at + 100)}
+            seen.add((key, body[at:at + 100]))
+    assert found == expected and expected
+
+
 def test_a_very_long_word_is_packed(spark):
     docs = spark.createDataFrame(
         [(0, "ab" * 30_000)] + [(i, f"word{i} other") for i in range(1, 2000)],
