@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from lakeops.functions.timefn import utc_date
 from lakeops.operators.merge import SnapshotTable
+from lakeops.session import materialize
+from lakeops.sources.files import list_tree, move_files
 
 DEFAULT_TARGET_FILE_BYTES = 1 << 30
 
@@ -201,6 +203,10 @@ class _Fs:
     def qualified(self, path: str) -> str:
         return str(self.fs.makeQualified(self.Path(path)).toString()).rstrip("/")
 
+    def uri(self, path: str) -> str:
+        """The path with spaces and the like encoded, for readers outside Spark."""
+        return str(self.Path(path).toUri().toString())
+
     def move(self, src: str, dst: str) -> None:
         parent = dst.rsplit("/", 1)[0]
         self.fs.mkdirs(self.Path(parent))
@@ -226,6 +232,16 @@ def _read_whole(spark: SparkSession, root: str, part_cols: list[str]) -> DataFra
         for f in merged])).parquet(root)
 
 
+def _write_spread(df: DataFrame, folder: str, tasks: int, part_cols: list[str]) -> None:
+    """Write a new Parquet folder by ``tasks`` equal tasks, split by the partition columns."""
+    if part_cols:
+        spread = df.withColumn("_spread", F.rand(7)).repartitionByRange(
+            tasks, *part_cols, "_spread").drop("_spread")
+        spread.write.partitionBy(*part_cols).mode("errorifexists").parquet(folder)
+    else:
+        df.repartition(tasks).write.mode("errorifexists").parquet(folder)
+
+
 def compact_table(spark: SparkSession, path: str,
                   target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> tuple[int, int]:
     """Rewrite a Parquet table folder into about ceil(bytes / target) files, at least one
@@ -254,12 +270,7 @@ def compact_table(spark: SparkSession, path: str,
     parent, _, name = root.rpartition("/")
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     staging = f"{parent}/_compacting-{name}-{stamp}"
-    if part_cols:
-        spread = df.withColumn("_spread", F.rand(7)).repartitionByRange(
-            n_out, *part_cols, "_spread").drop("_spread")
-        spread.write.partitionBy(*part_cols).mode("errorifexists").parquet(staging)
-    else:
-        df.repartition(n_out).write.mode("errorifexists").parquet(staging)
+    _write_spread(df, staging, n_out, part_cols)
     if fs.data_files(root) != before:
         raise RuntimeError(f"{path} changed while it was compacted; nothing was replaced")
     fs.move(root, f"{parent}/_replaced-{name}-{stamp}")
@@ -267,6 +278,61 @@ def compact_table(spark: SparkSession, path: str,
     return before.count, fs.data_files(root).count
 
 
+def _below(path: Column, root: str) -> Column:
+    """A file's path relative to ``root``, whichever way its URI writes the slashes."""
+    def bare(uri: Column) -> Column:
+        return F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "")
+    return F.substring(bare(path), F.length(bare(F.lit(root))) + 2, F.lit(1 << 30))
+
+
+def compact_small_files(spark: SparkSession, path: str,
+                        target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> dict[str, int]:
+    """Merge a Parquet table's small files into files of about ``target_bytes`` and leave the
+    others alone.
+
+    Small means less than half the target; a partition folder with only one small file keeps
+    it. Returns the numbers of files ``replaced``, ``written`` and ``kept``. The new files are
+    written to a hidden folder beside the table first. Then the small ones are moved to a
+    hidden ``_replaced-<table>-<stamp>`` folder and the new ones take their place, so files
+    that were added meanwhile stay. A reader that starts during these moves can miss rows;
+    after an interruption every row is still in one of the three folders. Nothing is deleted.
+    """
+    fs = _Fs(spark, path)
+    root = fs.qualified(path)
+    if fs.exists(f"{root}/_delta_log"):
+        raise ValueError(f"{path} is a transaction-log table; compact it with its own engine")
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+              .select(_below(F.col("path"), root).alias("name"), "length"))
+    small = F.col("length") < target_bytes / 2
+    folder = Window.partitionBy(F.regexp_extract("name", "^(.*/)?", 0))
+    files = materialize(listed.withColumn(
+        "replaced", small & (F.count_if(small).over(folder) > 1)))
+    chosen = files.where("replaced").select("name")
+    total, replaced, size, sample = files.agg(
+        F.count("*"), F.count_if("replaced"), F.sum(F.when(F.col("replaced"), F.col("length"))),
+        F.min("name")).first()
+    if not replaced:
+        return {"replaced": 0, "written": 0, "kept": total}
+    # The size filter keeps Spark from opening large files at all.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    part_cols = _partition_columns(sample)
+    table = _read_whole(spark, root, part_cols)
+    rows = (table.where(F.col("_metadata.file_size") < math.ceil(target_bytes / 2))
+            .withColumn("_name", _below(F.url_decode(encoded), root))
+            .join(chosen.withColumnRenamed("name", "_name"), "_name", "left_semi")
+            .select(*table.columns))
+    parent, _, name = root.rpartition("/")
+    stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    staging = f"{parent}/_compacting-{name}-{stamp}"
+    _write_spread(rows, staging, max(1, math.ceil(size / target_bytes)), part_cols)
+    table_uri, new, old = map(fs.uri, (root, staging, f"{parent}/_replaced-{name}-{stamp}"))
+    written = materialize(list_tree(spark, new).where("name rlike '[.]parquet$'")
+                          .where("name not rlike '(^|/)[._]'"))
+    move_files(table_uri, old, chosen)
+    return {"replaced": replaced, "written": move_files(new, table_uri, written),
+            "kept": total - replaced}
+
+
 def list_children(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """(name, path) of the immediate children of ``root``, each once, in listing order."""
     fs = _Fs(spark, root)

@@ -123,3 +123,31 @@ def test_restore_preview(spark, fresh_dir):
     assert got == [(2, "changed", ["name", "n"]), (3, "added", None), (4, "removed", None)]
     with pytest.raises(ValueError):
         table.restore_preview(5, "k")
+
+
+@pytest.mark.parametrize("column", [None, "o_orderpriority"])
+def test_compact_small_files_leaves_large_ones_alone(spark, fresh_dir, column):
+    orders = read_table(spark, data_dir("sf0.01"), "orders").withColumn(
+        "o_orderpriority", F.concat("o_orderpriority", F.lit(" +:%")))
+    path = f"{fresh_dir}/orders table"
+
+    def files():
+        return {str(f.relative_to(path)): f.stat().st_mtime_ns
+                for f in Path(path).rglob("*.parquet")}
+
+    def write(rows):
+        writer = rows.write.mode("append")
+        (writer.partitionBy(column) if column else writer).parquet(path)
+
+    write(orders.where("o_orderkey % 10 > 0").coalesce(1))
+    large = files()
+    smallest = min((Path(path) / f).stat().st_size for f in large)
+    write(orders.where("o_orderkey % 10 = 0").repartition(6))
+    small = len(files()) - len(large)
+    out = upkeep.compact_small_files(spark, path, 2 * smallest)
+    after = files()
+    assert out == {"replaced": small, "written": len(after) - len(large), "kept": len(large)}
+    assert large.items() <= after.items() and out["written"] < small
+    back = spark.read.parquet(path).select(*orders.columns)
+    assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+    assert upkeep.compact_small_files(spark, path, 2 * smallest)["replaced"] == 0
