@@ -24,7 +24,7 @@ from lakeops.llm.fingerprints import GRAM, WINDOW, compare_versions, fingerprint
 from lakeops.llm.line_dedup import line_dedup
 from lakeops.llm.near_duplicates import Members, close, near_duplicates
 from lakeops.llm.packing import pack_documents
-from lakeops.llm.personal_data import (base_spans, candidates, mask_personal_data, personal_data,
+from lakeops.llm.personal_data import (base_spans, codes, mask_personal_data, personal_data,
                                         valid)
 from lakeops.llm.pieces import (Pieces, best_boundaries, combined, cut_chunks, decode_pieces,
                                 encode_pieces)
@@ -246,7 +246,7 @@ def test_many_spans_and_codes_take_linear_time():
     def seconds(n: int) -> float:
         text = "10.20.30.40 code1234567890 " * n  # made up
         start = time.perf_counter()
-        assert len([*candidates(text, base_spans(text))]) == n
+        assert len([*codes(text, base_spans(text))]) == n
         return time.perf_counter() - start
 
     seconds(500)
@@ -348,6 +348,22 @@ def test_weak_supervision_adds_credentials(spark, empty):
     assert personal_data(empty).count() == 0
 
 
+def test_votes_find_names_and_short_passwords(spark):
+    """People and passwords here are made up for the test."""
+    people = ["Maria Lindqvist", "Thomas Okafor", "Ingvild Baker", "Peter J. Stone"]
+    rows = [(i, f"We met. Contact: {people[i % 4]} has the key, password: {word}{i} and more.")
+            for i, word in enumerate(["blue!", "Fox_", "r2d", "Zz#"] * 10)]
+    rows += [(100, "The password is required. Of Of the Grey Hills we say nothing."),
+             (101, "password: none"), (102, None), (103, "Summer Rain fell on Port Louis.")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: {s["kind"]: r["text"][s["start"]:s["end"]] for s in r["spans"]}
+             for r in personal_data(docs).collect()}
+    for i, text in rows[:40]:
+        assert found[i] == {"name": people[i % 4],
+                            "password": text.split("password: ")[1].split(" ")[0]}
+    assert not any(found[i] for i, _ in rows[40:])
+
+
 def test_pieces_decode_to_the_text_and_chunks_find_the_best_score(docs, texts, empty):
     path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
     encoded = encode_pieces(docs, path, chunk=100)
