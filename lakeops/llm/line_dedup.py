@@ -23,7 +23,7 @@ from lakeops.session import materialize
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
 SHARD_LINES = 1 << 16
-COPIES = 16
+LEAST_COPIES = 16
 
 
 def line_keys(text: bytes) -> list[bytes]:
@@ -147,11 +147,14 @@ def dropped_lines(docs: DataFrame, min_length: int, min_documents: int) -> DataF
         .where(F.col("documents") >= min_documents))
     shards = common.count() // SHARD_LINES + 1
     shard = F.pmod(F.col("low"), F.lit(shards)).cast("int").alias("shard")
+    # With few common lines, enough copies of their arrays keep every shuffle partition busy.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = max(LEAST_COPIES, partitions // shards)
     index = (common.select(shard, "high", "low", "documents", "keeper")
              .groupBy("shard").applyInPandas(build_shard, "shard int, arrays binary")
-             .select("shard", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"),
+             .select("shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
                      "arrays"))
-    routed = (hashes.select(shard, F.pmod(F.xxhash64("id"), F.lit(COPIES)).cast("int")
+    routed = (hashes.select(shard, F.pmod(F.xxhash64("id"), F.lit(copies)).cast("int")
                             .alias("copy"), "id", "high", "low")
               .unionByName(index, allowMissingColumns=True)
               .repartition("shard", "copy")
