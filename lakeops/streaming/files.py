@@ -1,9 +1,11 @@
 """Watching a landing tree as a stream and copying each new file exactly once.
 
-Spark's ``binaryFile`` stream source remembers the files it has seen in its checkpoint,
-so a restart picks up only new files. It skips empty files and names starting with
-``_`` or ``.``, and it does not re-read a file that changes after it was seen; a sweep
-after each run lists the whole tree and copies whatever the manifest does not hold yet.
+A run over what has arrived lists the tree once, on executors, and appends the new names to
+a folder of arrivals, which is then read as a stream. A continuous run watches the tree by
+Spark's ``binaryFile`` source, which skips empty files and names starting with ``_`` or ``.``
+and starts a listing job for every large folder. Both remember in the checkpoint what they have
+read, so a restart picks up only new files, and a file that changes later is not copied again.
+A sweep after a run copies whatever the manifest does not hold yet.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.sources.files import MANIFEST_SCHEMA, copy_tree, list_tree, relative_name
-from lakeops.streaming.sources import run_to_end
+from lakeops.streaming.sources import parquet_stream, run_to_end
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,6 +46,26 @@ def sweep_missed_files(spark: SparkSession, src_root: str, dst_root: str,
     return spark.read.parquet(target).count()
 
 
+def arrivals(spark: SparkSession, src_root: str, folder: str) -> DataFrame:
+    """The tree's file names as a stream, from ``folder``, to which new ones are added first."""
+    listed = list_tree(spark, src_root).select("name")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        listed = listed.join(spark.read.schema("name string").parquet(folder), "name", "left_anti")
+    listed.write.mode("append").parquet(folder)
+    return parquet_stream(spark, folder)
+
+
+def watched(spark: SparkSession, src_root: str) -> DataFrame:
+    """The tree's file names as a stream that goes on for as long as files arrive."""
+    # only paths travel through the stream (the file source skips reading bytes it is not
+    # asked for)
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("maxFileAge", "36500d")
+            .load(src_root).select(relative_name("path", src_root).alias("name")))
+
+
 def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest_root: str,
                      checkpoint: str, available_now: bool = True) -> DataFrame:
     """Copy each file that appears under ``src_root`` once, recording (name, length, md5,
@@ -54,20 +76,15 @@ def stream_new_files(spark: SparkSession, src_root: str, dst_root: str, manifest
     crash the micro-batch is replayed: it does nothing if that folder was finished, and
     copies its files anew if not. Returns the whole manifest.
     """
-    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true")
-              .option("maxFileAge", "36500d")
-              .load(src_root))
+    stream = (arrivals(spark, src_root, f"{checkpoint}/arrivals") if available_now
+              else watched(spark, src_root))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         done = (folder.rpartition("/")[2] for folder in finished_folders(spark, manifest_root))
         if any(name.startswith(f"batch-{epoch_id}-") for name in done):
             return
-        # only paths travel through the stream (the file source skips reading bytes it is
-        # not asked for); each file is then copied and hashed in chunks by the copier
-        named = batch.select(relative_name("path", src_root).alias("name"))
         known = read_manifest(spark, manifest_root).select("name")
-        todo = named.join(known, "name", "left_anti")
+        todo = batch.join(known, "name", "left_anti")
         copy_tree(spark, src_root, dst_root, "replace", todo).write.parquet(
             f"{manifest_root}/batch-{epoch_id}-{uuid.uuid4().hex}")
 

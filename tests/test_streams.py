@@ -196,3 +196,19 @@ def test_arrivals_count_however_late(spark, fresh_dir):
         out = events.stream_arrivals_per_hour(spark, landing, f"{fresh_dir}/t", f"{fresh_dir}/ck")
     assert sorted((str(r.window_start), r.created_paths) for r in out.collect()) == [
         ("2026-01-01 10:00:00", 1), ("2026-03-20 10:00:00", 1)]
+
+
+def test_file_stream_lists_many_folders_at_once(spark, fresh_dir):
+    def jobs_for(tree, folders):
+        for i in range(12 * folders):
+            os.makedirs(f"{fresh_dir}/{tree}/{i % 12}/{i}")
+            with open(f"{fresh_dir}/{tree}/{i % 12}/{i}/made-up.txt", "wb") as f:
+                f.write(b"made-up file")
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        out = stream_new_files(spark, f"{fresh_dir}/{tree}", f"{fresh_dir}/{tree}-copy",
+                               f"{fresh_dir}/{tree}-m", f"{fresh_dir}/{tree}-ck")
+        assert out.count() == 12 * folders
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_for("many", 40) < jobs_for("few", 2) + 10
