@@ -20,17 +20,19 @@ def request_log_stream_ingest(spark: SparkSession, source: str, sink: str, check
                               available_now: bool = True) -> DataFrame:
     """Add each new (request_id, status) snapshot of the log to the table at ``sink`` once.
 
-    Each micro-batch is merged with the rows of the days it touches, so rows count however
-    late their file arrives. A replayed micro-batch is recognised by its id and skipped.
+    Each micro-batch is merged into the table, so rows count however late their file arrives. A
+    replayed micro-batch is recognised by its id and skipped.
     Returns the table's rows.
     """
-    table = SnapshotTable(spark, sink, partition=by_day("start_time"))
+    table = SnapshotTable(spark, sink)
+
+    def once(df: DataFrame) -> DataFrame:
+        return df.dropDuplicates(["request_id", "status"])
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*req.REQUEST_COLUMNS)
         if not rows.isEmpty():
-            table.merge(rows, lambda df: df.dropDuplicates(["request_id", "status"]),
-                        f"epoch-{epoch_id}")
+            table.merge(rows, once, f"epoch-{epoch_id}")
 
     stream = parquet_stream(spark, source)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -38,7 +40,7 @@ def request_log_stream_ingest(spark: SparkSession, source: str, sink: str, check
     query = writer.start()
     if available_now:
         run_to_end(query)
-    out = table.read()
+    out = table.read(once)
     if out is None:
         return spark.createDataFrame([], stream.select(*req.REQUEST_COLUMNS).schema)
     return out

@@ -212,3 +212,25 @@ def test_file_stream_lists_many_folders_at_once(spark, fresh_dir):
         return scheduler.numTotalJobs() - before
 
     assert jobs_for("many", 40) < jobs_for("few", 2) + 10
+
+
+def test_files_that_arrived_together_are_merged_at_once(spark, fresh_dir):
+    landing = f"{fresh_dir}/landing"
+    history = read_table(spark, data_dir("odd"), "request_history")
+    history.repartition(5).write.parquet(landing)
+    requests.request_log_stream_ingest(spark, landing, f"{fresh_dir}/sink", f"{fresh_dir}/c1")
+    requests.stream_cost_per_hour(spark, landing, f"{fresh_dir}/st", f"{fresh_dir}/tot",
+                                  f"{fresh_dir}/c2")
+    for table in ("sink", "st", "tot"):
+        assert len([n for n in os.listdir(f"{fresh_dir}/{table}") if n.startswith("v=")]) == 1
+
+
+def test_settled_files_need_no_micro_batch_per_file(spark, fresh_dir):
+    landing = f"{fresh_dir}/landing"
+    for day in ("2026-03-20", "2026-01-01", "2026-02-01"):
+        spark.sql(f"""SELECT uuid() AS event_id, timestamp'{day} 10:30:00' AS event_time,
+            'Created' AS change_type, 'landing/a/{day}.txt' AS path,
+            CAST(NULL AS string) AS old_path""").write.mode("append").parquet(landing)
+    out = events.stream_settled_files(spark, landing, f"{fresh_dir}/t", f"{fresh_dir}/ck",
+                                      f"{fresh_dir}/closing", ended=True)
+    assert out.count() == 3
