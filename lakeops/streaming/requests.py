@@ -61,43 +61,42 @@ def stream_cost_per_hour(spark: SparkSession, source: str, state_root: str, tota
     """Hourly request counts and cost over each request's final state, as a stream.
 
     Each micro-batch is merged into a table of final request states keyed by request_id
-    (the preference order makes repeats, late rows and replays harmless); the totals of
-    the hours touched by the batch are then recomputed from that table and merged into
-    the totals table keyed by window_start. The state table is partitioned by day, so a
-    micro-batch reads and rewrites only the days it touches, and it keeps only the
-    SQL-free columns the totals need; the totals table has one row per hour. A replayed micro-batch is recognised by its
-    batch id and skipped. Returns the totals.
+    (the preference order makes repeats, late rows and replays harmless). The totals of the
+    days that were written are then recomputed from that table and merged into the totals
+    table keyed by window_start: after every micro-batch of a continuous run, and else once,
+    when all that has arrived is merged. The state table is partitioned by day and keeps only
+    the SQL-free columns the totals need; the totals table has one row per hour. A replayed
+    micro-batch is recognised by its batch id and skipped. Returns the totals.
     """
     states = SnapshotTable(spark, state_root, partition=by_day("start_time"))
-    # one row per hour of the data's span: small at any data size, rewritten whole
     totals = SnapshotTable(spark, totals_root)
     keep = ["status", "start_time", "end_time", "total_elapsed_time_ms", "data_processed_mb"]
 
+    def final(df: DataFrame) -> DataFrame:
+        return req.final_requests(df, keep)
+
+    def newest(df: DataFrame) -> DataFrame:
+        return (df.groupBy("window_start")
+                .agg(F.max_by(F.struct("window_end", "requests", "cost_usd", "_epoch"),
+                              F.col("_epoch")).alias("_r"))
+                .select("window_start", "_r.*"))
+
+    def add_totals() -> None:
+        # the totals' commits name the version of the states that they cover
+        covered = max((int(tag.removeprefix("states-")) for tag in totals.committed_batches()
+                       if tag.startswith("states-")), default=-1)
+        current = states.read(final, states.parts_since(covered))
+        if current is not None:
+            version = states.version()
+            totals.merge(_hour_totals(current).withColumn("_epoch", F.lit(version)), newest,
+                         f"states-{version}")
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col("status") != F.lit(req.RUNNING)).select("request_id", *keep)
-        if rows.isEmpty():
-            return
-        tag = f"epoch-{epoch_id}"
-        if states.merge(rows, lambda df: req.final_requests(df, keep), tag):
-            current = states.read_latest_write()  # the days this batch touched
-        else:
-            days = [r[0] for r in rows.select(F.date_format("start_time", "yyyy-MM-dd"))
-                    .distinct().collect()]
-            current = states.read_parts(days)
-        if current is None:
-            return
-        hours = rows.select(F.date_trunc("hour", "start_time").alias("window_start")).distinct()
-        touched = (current.withColumn("window_start", F.date_trunc("hour", "start_time"))
-                   .join(hours, "window_start", "left_semi").drop("window_start"))
-        fresh = _hour_totals(touched).withColumn("_epoch", F.lit(epoch_id))
-
-        def newest(df: DataFrame) -> DataFrame:
-            return (df.groupBy("window_start")
-                    .agg(F.max_by(F.struct("window_end", "requests", "cost_usd", "_epoch"),
-                                  F.col("_epoch")).alias("_r"))
-                    .select("window_start", "_r.*"))
-
-        totals.merge(fresh, newest, tag)
+        if not rows.isEmpty():
+            states.merge(rows, final, f"epoch-{epoch_id}")
+        if not available_now:
+            add_totals()
 
     writer = (parquet_stream(spark, source).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -105,7 +104,8 @@ def stream_cost_per_hour(spark: SparkSession, source: str, state_root: str, tota
     query = writer.start()
     if available_now:
         run_to_end(query)
-    out = totals.read()
+        add_totals()
+    out = totals.read(newest)
     if out is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, "
