@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.timefn import instant_from_text
 from lakeops.operators import inventory as inv
-from lakeops.operators.merge import SnapshotTable, by_key_bucket
+from lakeops.operators.merge import SnapshotTable
 from lakeops.sources import pages as P
 from lakeops.streaming.sources import parquet_stream, run_to_end
 
@@ -41,7 +41,7 @@ def stream_runs_upsert(spark: SparkSession, source: str, table_root: str, checkp
     """Upsert every run record arriving in saved pages into a runs table: a record
     replaces the stored one only when its lastUpdated is later (or equal and fetched
     later). Micro-batches replayed after a restart are skipped by batch id."""
-    table = SnapshotTable(spark, table_root, partition=by_key_bucket("runId"))
+    table = SnapshotTable(spark, table_root)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         table.merge(run_records_of(batch), newest_records, f"epoch-{epoch_id}")
@@ -52,7 +52,7 @@ def stream_runs_upsert(spark: SparkSession, source: str, table_root: str, checkp
     query = writer.start()
     if available_now:
         run_to_end(query)
-    out = table.read()
+    out = table.read(newest_records)
     if out is None:
         return spark.createDataFrame(
             [], "workspace string, runId string, pipelineName string, status string, "
