@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from lakeops.operators import inventory
@@ -18,6 +19,8 @@ ship_by_value(__name__)
 
 BARE_RECORD = "run"
 FLAT_SCHEMA = "page_id bigint, position int, listing string, fields map<string,string>"
+#: Pages whose records are in memory at the same time.
+PAGES_AT_ONCE = 16
 #: Types in the order of their bits; a field's values may have several.
 TYPES = ("boolean", "integer", "number", "array", "string")
 
@@ -46,18 +49,23 @@ def flatten_listings(raw: DataFrame) -> DataFrame:
     newest = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
     inventory.check_fetched(raw, newest)
 
-    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pages in batches:
-            rows = [(page_id, position, listing, flat_fields(record))
-                    for page_id, listing, body in pages.itertuples(index=False)
-                    for position, record in enumerate(
-                        records_of(parse_object(body) or Object(), listing == BARE_RECORD))
-                    if isinstance(record, Object)]
-            yield pd.DataFrame(rows, columns=["page_id", "position", "listing", "fields"])
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([("page_id", pa.int64()), ("position", pa.int32()),
+                           ("listing", pa.string()),
+                           ("fields", pa.map_(pa.string(), pa.string()))])
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                rows = [{"page_id": page["page_id"], "position": position,
+                         "listing": page["listing"], "fields": list(flat_fields(record).items())}
+                        for page in batch.slice(start, PAGES_AT_ONCE).to_pylist()
+                        for position, record in enumerate(records_of(
+                            parse_object(page["body"]) or Object(), page["listing"] == BARE_RECORD))
+                        if isinstance(record, Object)]
+                yield pa.RecordBatch.from_pylist(rows, kinds)
 
     chosen = newest.select(F.col("last.page_id").alias("page_id"))
     return (raw.join(chosen, "page_id", "left_semi").select("page_id", "listing", "body")
-            .mapInPandas(flatten, FLAT_SCHEMA))
+            .mapInArrow(flatten, FLAT_SCHEMA))
 
 
 def save_listing_tables(flat_path: str, folder: str, spark) -> dict[str, list[str]]:
