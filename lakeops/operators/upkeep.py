@@ -270,7 +270,11 @@ def compact_table(spark: SparkSession, path: str,
     parent, _, name = root.rpartition("/")
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     staging = f"{parent}/_compacting-{name}-{stamp}"
-    _write_spread(df, staging, n_out, part_cols)
+    if not part_cols and df.rdd.getNumPartitions() >= n_out:
+        # each task reads its share of the files, which is smaller than the rows in a shuffle
+        df.coalesce(n_out).write.mode("errorifexists").parquet(staging)
+    else:
+        _write_spread(df, staging, n_out, part_cols)
     if fs.data_files(root) != before:
         raise RuntimeError(f"{path} changed while it was compacted; nothing was replaced")
     fs.move(root, f"{parent}/_replaced-{name}-{stamp}")
