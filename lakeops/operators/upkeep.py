@@ -306,29 +306,35 @@ def compact_small_files(spark: SparkSession, path: str,
     if fs.exists(f"{root}/_delta_log"):
         raise ValueError(f"{path} is a transaction-log table; compact it with its own engine")
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-              .select(_below(F.col("path"), root).alias("name"), "length"))
+              .select(_below(F.col("path"), root).alias("name"), "length",
+                      F.col("_metadata.file_path").alias("_file")))
     small = F.col("length") < target_bytes / 2
     folder = Window.partitionBy(F.regexp_extract("name", "^(.*/)?", 0))
     files = materialize(listed.withColumn(
         "replaced", small & (F.count_if(small).over(folder) > 1)))
-    chosen = files.where("replaced").select("name")
+    chosen = files.where("replaced")
     total, replaced, size, sample = files.agg(
         F.count("*"), F.count_if("replaced"), F.sum(F.when(F.col("replaced"), F.col("length"))),
         F.min("name")).first()
     if not replaced:
         return {"replaced": 0, "written": 0, "kept": total}
     # The size filter keeps Spark from opening large files at all.
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     part_cols = _partition_columns(sample)
     table = _read_whole(spark, root, part_cols)
-    rows = (table.where(F.col("_metadata.file_size") < math.ceil(target_bytes / 2))
-            .withColumn("_name", _below(F.url_decode(encoded), root))
-            .join(chosen.withColumnRenamed("name", "_name"), "_name", "left_semi")
+    candidates = table.where(F.col("_metadata.file_size") < math.ceil(target_bytes / 2))
+    rows = (candidates.withColumn("_file", F.col("_metadata.file_path"))
+            .join(F.broadcast(chosen.select("_file")), "_file", "left_semi")
             .select(*table.columns))
     parent, _, name = root.rpartition("/")
     stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     staging = f"{parent}/_compacting-{name}-{stamp}"
-    _write_spread(rows, staging, max(1, math.ceil(size / target_bytes)), part_cols)
+    n_out = max(1, math.ceil(size / target_bytes))
+    if not part_cols and (n_out == 1 or candidates.rdd.getNumPartitions() >= 4 * n_out):
+        # each task reads its share of the files, which is smaller than the rows in a shuffle;
+        # with four parts or more for each, the new files are about equal
+        rows.coalesce(n_out).write.mode("errorifexists").parquet(staging)
+    else:
+        _write_spread(rows, staging, n_out, part_cols)
     table_uri, new, old = map(fs.uri, (root, staging, f"{parent}/_replaced-{name}-{stamp}"))
     written = materialize(list_tree(spark, new).where("name rlike '[.]parquet$'")
                           .where("name not rlike '(^|/)[._]'"))

@@ -151,3 +151,15 @@ def test_compact_small_files_leaves_large_ones_alone(spark, fresh_dir, column):
     back = spark.read.parquet(path).select(*orders.columns)
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
     assert upkeep.compact_small_files(spark, path, 2 * smallest)["replaced"] == 0
+
+
+def test_compact_small_files_keeps_the_rows_of_a_file_together(spark, fresh_dir):
+    path = f"{fresh_dir}/t"
+    spark.range(0, 40_000, 1, 40).write.parquet(path)
+    total = sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+    out = upkeep.compact_small_files(spark, path, total // 2 + 1)
+    assert out == {"replaced": 40, "written": 2, "kept": 0}
+    ids = [[r.id for r in spark.read.parquet(str(f)).collect()]
+           for f in Path(path).glob("*.parquet")]
+    assert sorted(i for part in ids for i in part) == list(range(40_000))
+    assert sum(b != a + 1 for part in ids for a, b in zip(part, part[1:])) < 40
