@@ -3,9 +3,9 @@
 Each row of a start-URL table is one chain of pages. A task fetches the first page,
 reads the next link from its JSON body, fetches that, and so on until a page has no
 link, so chains are read in parallel across tasks (one chain is inherently serial).
-Pages leave the task as they come, a few at a time, so a long chain needs no more memory than
-a short one. Every fetched page is returned as a row, to be saved once: each evaluation
-fetches again.
+Pages leave the task as they come, a few at a time; of those that have left, it keeps only
+16-byte digests of their URLs, to notice a link that repeats. Every fetched page is returned as
+a row, to be saved once: each evaluation fetches again.
 
 The caller supplies ``fetch(url) -> (status_code, body)``, or with a third value, the seconds
 that the service asks to wait; ``HttpFetch`` is a plain HTTPS client for services that accept
@@ -17,6 +17,7 @@ repeats or points to another host.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import http.client
 import json
 import time
@@ -136,14 +137,15 @@ def ask(fetch: Fetch, url: str, retries: int, pause_s: float) -> tuple:
 def follow_pages(start: str, fetch: Fetch, next_url, retries: int,
                  pause_s: float) -> Iterator[tuple]:
     """The pages of one chain as rows of ``PAGES_SCHEMA``, each as soon as it is there."""
-    seen: set[str] = set()
+    seen: set[bytes] = set()  # digests, as links are long and a chain may have many
     url, seq, host = start, 0, urlparse(start).netloc
     while url is not None:
-        if url in seen or urlparse(url).netloc != host:
-            problem = "link repeats" if url in seen else "link leaves the start host"
+        digest = hashlib.blake2b(url.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        if digest in seen or urlparse(url).netloc != host:
+            problem = "link repeats" if digest in seen else "link leaves the start host"
             yield start, seq, url, None, None, None, problem
             return
-        seen.add(url)
+        seen.add(digest)
         status, body, page, error = ask(fetch, url, retries, pause_s)
         yield start, seq, url, status, body, dt.datetime.now(dt.timezone.utc), error
         url, seq = None if page is None else next_url(url, page), seq + 1

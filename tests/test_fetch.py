@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 
-from lakeops.sources.fetch import fetch_paged, next_from_token
+from lakeops.sources.fetch import fetch_paged, follow_pages, next_from_field, next_from_token
 from lakeops.sources.paged_source import PagedListings
 
 
@@ -52,6 +53,24 @@ def test_chains_follow_links_and_stop_on_errors(spark, fresh_dir):
     assert sorted(by["d1"])[-1][1:] == (404, "unusable page")
 
 
+def test_long_chains_do_not_keep_their_links():
+    h = "https://api.invalid/v1?$select=" + "field," * 400  # made-up links of 2,400 characters
+
+    def answer(url: str) -> tuple[int, str]:
+        page = int(url.rsplit("=", 1)[1])
+        return 200, json.dumps({"next": f"{h}&page={page + 1 if page < 9_999 else 5_000}"})
+
+    tracemalloc.start()
+    try:
+        for last in follow_pages(f"{h}&page=0", answer, next_from_field("next"), 0, 0):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert last[1:3] == (10_000, f"{h}&page=5000") and last[-1] == "link repeats"
+    assert most < 5_000_000  # the links themselves take 24 MB
+
+
 def test_continuation_tokens():
     pick = next_from_token()
     assert pick("https://x/q?id=1&continuationToken=abc", {"continuationToken": "def"}) == \
